@@ -53,3 +53,27 @@ def running(window: WindowSpec) -> WindowSpec:
 def ignore_nulls_offset(kind: str, col: str, offset: int) -> Column:
     """``lag``/``lead`` that skips NULL values, e.g. the 2nd earlier clean week."""
     return F.expr(f"{kind}({col}, {offset}) IGNORE NULLS")
+
+
+def scaled_round_div(num: str, den: str, scale: int) -> Column:
+    """``num / den`` in units of ``10**-scale``, rounded half away from zero.
+
+    Operands are SQL expressions over whole numbers (BIGINT); the result is a
+    BIGINT, exact as long as ``2 * 10**scale * |num|`` fits in 64 bits.  A
+    zero or NULL denominator gives NULL.  Integer arithmetic keeps the hot
+    per-row expressions out of arbitrary-precision decimal code.
+    """
+    m = 10**scale
+    return F.expr(
+        f"CASE WHEN ({den}) <> 0 THEN "
+        f"(CASE WHEN (({num}) < 0) <> (({den}) < 0) THEN -1 ELSE 1 END) * "
+        f"((2 * {m} * abs({num}) + abs({den})) div (2 * abs({den}))) END"
+    )
+
+
+def from_scaled(col: Column | str, scale: int, precision: int) -> Column:
+    """A BIGINT in units of ``10**-scale`` as an exact ``decimal(precision, scale)``."""
+    c = F.col(col) if isinstance(col, str) else col
+    return (c.cast(f"decimal({precision - scale + 1},0)") / F.lit(10**scale).cast("decimal(19,0)")).cast(
+        f"decimal({precision},{scale})"
+    )

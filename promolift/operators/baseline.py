@@ -12,8 +12,10 @@ week have no ``c`` and no baseline.  A side with fewer than four neighbours,
 or a neighbour with NULL units, is NULL.
 
 All neighbours come from null-skipping ``lag``/``lead`` over a struct of
-(position, units) that is set only on clean rows: one sort per series and
-no self-join.
+(position, units) set only on clean rows: one sort per series, no self-join.
+Window passes carry only these compact structs; the many per-neighbour
+report columns (distances, components, weights) are plain projections that
+``baseline_detail_columns`` computes once, after the last window.
 """
 
 from __future__ import annotations
@@ -22,9 +24,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from promolift.config import DEFAULT_CONFIG, PipelineConfig
-from promolift.functions.columns import ignore_nulls_offset, running, series_window
+from promolift.functions.columns import from_scaled, ignore_nulls_offset, running, series_window
 from promolift.functions.types import UNITS_2, WEIGHT_2
 
+
 def _clean() -> Column:
     return F.col("type_2") == "R"
 
@@ -33,34 +36,50 @@ def _zero_2() -> Column:
     return F.lit(0).cast(WEIGHT_2)
 
 
-def series_position(labelled: DataFrame) -> DataFrame:
-    """``id_row_num``: 1-based position in the series; ``grp``: clean rows so far."""
+def position_columns() -> dict[str, Column]:
+    """``id_row_num`` (1-based series position) and ``grp`` (clean rows so far)."""
     w = series_window()
-    return labelled.withColumns(
-        {
-            "id_row_num": F.row_number().over(w).cast("bigint"),
-            "grp": F.sum(F.when(_clean(), F.lit(1))).over(running(w)).cast("bigint"),
-        }
+    return {
+        "id_row_num": F.row_number().over(w).cast("bigint"),
+        "grp": F.sum(F.when(_clean(), F.lit(1))).over(running(w)).cast("bigint"),
+    }
+
+
+def series_position(labelled: DataFrame) -> DataFrame:
+    return labelled.withColumns(position_columns())
+
+
+def clean_struct() -> Column:
+    """(pos, units) on clean rows, NULL elsewhere."""
+    return F.when(
+        _clean(), F.struct(F.col("id_row_num").alias("pos"), F.col("reg_units").alias("units"))
     )
 
 
-def neighbor_structs(positioned: DataFrame, k: int = 4) -> DataFrame:
-    """Add ``_up_i`` and ``_down_i`` structs (pos, units) of the 2k neighbours."""
+def neighbor_window_columns(k: int = 4) -> dict[str, Column]:
+    """The k previous and k next clean structs of every row (needs ``_clean_v``)."""
     w = series_window()
-    with_v = positioned.withColumn(
-        "_clean_v",
-        F.when(_clean(), F.struct(F.col("id_row_num").alias("pos"), F.col("reg_units").alias("units"))),
+    cols = {f"_lag_{i}": ignore_nulls_offset("lag", "_clean_v", i).over(w) for i in range(1, k + 1)}
+    cols.update(
+        {f"_lead_{i}": ignore_nulls_offset("lead", "_clean_v", i).over(w) for i in range(1, k + 1)}
     )
-    lags = {f"_lag_{i}": ignore_nulls_offset("lag", "_clean_v", i).over(w) for i in range(1, k + 1)}
-    leads = {f"_lead_{i}": ignore_nulls_offset("lead", "_clean_v", i).over(w) for i in range(1, k + 1)}
-    out = with_v.withColumns({**lags, **leads})
+    return cols
+
+
+def neighbor_side_columns(k: int = 4) -> dict[str, Column]:
+    """``_up_i`` / ``_down_i``: the neighbours of the row's latest clean week ``c``."""
     has_c = F.col("grp").isNotNull()
     cols = {}
     for i in range(1, k + 1):
         own = F.col("_clean_v") if i == 1 else F.col(f"_lag_{i - 1}")
         cols[f"_up_{i}"] = F.when(has_c, F.when(_clean(), own).otherwise(F.col(f"_lag_{i}")))
         cols[f"_down_{i}"] = F.when(has_c, F.col(f"_lead_{i}"))
-    return out.withColumns(cols)
+    return cols
+
+
+def neighbor_structs(positioned: DataFrame, k: int = 4) -> DataFrame:
+    df = positioned.withColumn("_clean_v", clean_struct())
+    return df.withColumns(neighbor_window_columns(k)).withColumns(neighbor_side_columns(k))
 
 
 def component(distance: Column) -> Column:
@@ -69,80 +88,93 @@ def component(distance: Column) -> Column:
     return F.when(distance.isNull() | (distance == 0), _zero_2()).otherwise(inv)
 
 
-def side_weights(components: list[Column]) -> list[Column]:
-    """Each component over its side's total, rounded to 2 places; 0 if total is 0."""
-    total = components[0]
-    for c in components[1:]:
-        total = total + c
-    return [F.when(total > 0, (c / total).cast(WEIGHT_2)).otherwise(_zero_2()) for c in components]
+def _distance_sql(side: str, i: int) -> str:
+    return f"(id_row_num - _{side}_{i}.pos)"
 
 
-def weighted_average(weights: list[Column], values: list[Column]) -> Column:
-    """Sum of weight times units; NULL if any units value is NULL."""
-    acc = weights[0] * values[0]
-    for w, v in zip(weights[1:], values[1:]):
-        acc = acc + w * v
-    return acc.cast(UNITS_2)
+def _component_sql(side: str, i: int) -> str:
+    """Component in hundredths: round(100 / |d|), 0 when d is 0 or NULL."""
+    d = _distance_sql(side, i)
+    return f"(CASE WHEN {d} IS NULL OR {d} = 0 THEN 0L ELSE (200 + abs({d})) div (2 * abs({d})) END)"
 
 
-def baseline_estimate(pre: Column, post: Column) -> Column:
-    both = ((pre + post) / F.lit(2)).cast(UNITS_2)
-    return F.when(pre.isNull(), post).when(post.isNull(), pre).otherwise(both)
+def scaled_component_columns(k: int = 4) -> dict[str, Column]:
+    return {f"_c_{s}_{i}": F.expr(_component_sql(s, i)) for s in ("up", "down") for i in range(1, k + 1)}
 
 
-def baseline_columns(positioned: DataFrame, config: PipelineConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Neighbours, distances, components, weights and the baseline estimate.
+def scaled_weight_columns(k: int = 4) -> dict[str, Column]:
+    """Weights in hundredths: round(100 * c_i / total), 0 when total is 0."""
+    cols = {}
+    for s in ("up", "down"):
+        total = " + ".join(f"_c_{s}_{i}" for i in range(1, k + 1))
+        for i in range(1, k + 1):
+            cols[f"_w_{s}_{i}"] = F.expr(
+                f"CASE WHEN ({total}) > 0 THEN (200 * _c_{s}_{i} + ({total})) div (2 * ({total})) ELSE 0L END"
+            )
+    return cols
 
-    Adds the reference analysis' columns: the per-clean-row neighbour lags,
-    ``grp2``, distances, neighbour units, components, weights, ``pre_wma``,
-    ``post_wma`` and ``estimated_reg_units``.
-    """
-    k = config.neighbors
-    df = neighbor_structs(positioned, k)
-    n = F.col("id_row_num")
-    on_clean = {}
+
+def scaled_average_columns(k: int = 4) -> dict[str, Column]:
+    """Weighted averages in hundredths of a unit; NULL if any units value is NULL."""
+    return {
+        f"_{name}_h": F.expr(" + ".join(f"_w_{s}_{i} * _{s}_{i}.units" for i in range(1, k + 1)))
+        for s, name in (("up", "pre"), ("down", "post"))
+    }
+
+
+def _estimate_h() -> Column:
+    half = (
+        "(CASE WHEN _pre_h + _post_h < 0 THEN -1 ELSE 1 END) * ((abs(_pre_h + _post_h) + 1) div 2)"
+    )
+    return F.expr(
+        f"CASE WHEN _pre_h IS NULL THEN _post_h WHEN _post_h IS NULL THEN _pre_h ELSE {half} END"
+    )
+
+
+def with_baseline_values(df: DataFrame, k: int = 4) -> DataFrame:
+    """Add ``pre_wma``, ``post_wma``, ``estimated_reg_units`` (and ``_est_h``)."""
+    df = df.withColumns(scaled_component_columns(k)).withColumns(scaled_weight_columns(k))
+    df = df.withColumns(scaled_average_columns(k)).withColumn("_est_h", _estimate_h())
+    df = df.withColumns(
+        {
+            "pre_wma": from_scaled("_pre_h", 2, 18),
+            "post_wma": from_scaled("_post_h", 2, 18),
+            "estimated_reg_units": from_scaled("_est_h", 2, 18),
+        }
+    )
+    return df.drop(*[c for c in df.columns if c.startswith(("_c_", "_w_"))], "_pre_h", "_post_h")
+
+
+def baseline_detail_columns(k: int = 4) -> dict[str, Column]:
+    """The per-neighbour report columns, as projections of the structs."""
+    clean = _clean()
+    cols: dict[str, Column] = {}
+    ups = [F.col("_clean_v")] + [F.col(f"_lag_{i}") for i in range(1, k)]
     for i in range(1, k + 1):
-        up = F.col("_clean_v") if i == 1 else F.col(f"_lag_{i - 1}")
-        on_clean[f"lag_{i}_up_row_num"] = F.when(_clean(), up.pos)
+        cols[f"lag_{i}_up_row_num"] = F.when(clean, ups[i - 1].pos)
     for i in range(1, k + 1):
-        up = F.col("_clean_v") if i == 1 else F.col(f"_lag_{i - 1}")
-        on_clean[f"lag_{i}_up_reg_units"] = F.when(_clean(), up.units)
+        cols[f"lag_{i}_up_reg_units"] = F.when(clean, ups[i - 1].units)
     for i in range(1, k + 1):
-        on_clean[f"lag_{i}_down_row_num"] = F.when(_clean(), F.col(f"_lead_{i}").pos)
+        cols[f"lag_{i}_down_row_num"] = F.when(clean, F.col(f"_lead_{i}").pos)
     for i in range(1, k + 1):
-        on_clean[f"lag_{i}_down_reg_units"] = F.when(_clean(), F.col(f"_lead_{i}").units)
-    on_clean["grp2"] = F.col("grp")
-    dist = {}
+        cols[f"lag_{i}_down_reg_units"] = F.when(clean, F.col(f"_lead_{i}").units)
+    cols["grp2"] = F.col("grp")
     for side in ("up", "down"):
         for i in range(1, k + 1):
-            dist[f"distance_{side}_{i}"] = n - F.col(f"_{side}_{i}").pos
+            cols[f"distance_{side}_{i}"] = F.expr(_distance_sql(side, i))
     for side in ("up", "down"):
         for i in range(1, k + 1):
-            dist[f"reg_units_{i}_{side}"] = F.col(f"_{side}_{i}").units
-    df = df.withColumns({**on_clean, **dist})
-    comps = {}
+            cols[f"reg_units_{i}_{side}"] = F.col(f"_{side}_{i}").units
     for side in ("up", "down"):
         for i in range(1, k + 1):
-            comps[f"component_{side}_{i}"] = component(F.col(f"distance_{side}_{i}"))
-    df = df.withColumns(comps)
-    weights = {}
+            cols[f"component_{side}_{i}"] = from_scaled(F.expr(_component_sql(side, i)), 2, 10)
     for side in ("up", "down"):
-        ws = side_weights([F.col(f"component_{side}_{i}") for i in range(1, k + 1)])
-        for i, wcol in enumerate(ws, start=1):
-            weights[f"weight_{side}_{i}"] = wcol
-    df = df.withColumns(weights)
-    pre = weighted_average(
-        [F.col(f"weight_up_{i}") for i in range(1, k + 1)],
-        [F.col(f"reg_units_{i}_up") for i in range(1, k + 1)],
-    )
-    post = weighted_average(
-        [F.col(f"weight_down_{i}") for i in range(1, k + 1)],
-        [F.col(f"reg_units_{i}_down") for i in range(1, k + 1)],
-    )
-    df = df.withColumns({"pre_wma": pre, "post_wma": post})
-    return df.withColumn(
-        "estimated_reg_units", baseline_estimate(F.col("pre_wma"), F.col("post_wma"))
-    )
+        total = " + ".join(_component_sql(side, j) for j in range(1, k + 1))
+        for i in range(1, k + 1):
+            c = _component_sql(side, i)
+            w = F.expr(f"CASE WHEN ({total}) > 0 THEN (200 * {c} + ({total})) div (2 * ({total})) ELSE 0L END")
+            cols[f"weight_{side}_{i}"] = from_scaled(w, 2, 10)
+    return cols
 
 
 def drop_internal(df: DataFrame) -> DataFrame:
@@ -150,8 +182,10 @@ def drop_internal(df: DataFrame) -> DataFrame:
 
 
 def estimate_baseline(labelled: DataFrame, config: PipelineConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Labelled weekly rows plus every baseline column (internal ones dropped)."""
-    return drop_internal(baseline_columns(series_position(labelled), config))
+    """Labelled weekly rows plus every baseline column."""
+    k = config.neighbors
+    df = with_baseline_values(neighbor_structs(series_position(labelled), k), k)
+    return drop_internal(df.withColumns(baseline_detail_columns(k)))
 
 
 def clean_week_neighbors(labelled: DataFrame, config: PipelineConfig = DEFAULT_CONFIG) -> DataFrame:

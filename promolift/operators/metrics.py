@@ -8,39 +8,36 @@ one shuffle and one sort with the baseline windows that follow.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from promolift.config import DEFAULT_CONFIG, PipelineConfig
 from promolift.functions.columns import decimal_ratio, series_window, units
 
 
-def promo_week_share(weekly: DataFrame) -> DataFrame:
-    """``promo_pct``: share of the series' weeks (non-NULL week) that are P weeks."""
-    by_id = Window.partitionBy("id")
-    p_weeks = F.count(F.when(F.col("type") == "P", F.col("week"))).over(by_id)
-    weeks = F.count("week").over(by_id)
-    return weekly.withColumn("promo_pct", decimal_ratio(p_weeks, weeks, 3))
+def metric_columns(config: PipelineConfig = DEFAULT_CONFIG) -> dict[str, Column]:
+    """promo_pct, gt_900_week_count and units_8_week_sum over the series window.
 
-
-def high_volume_week_count(weekly: DataFrame, config: PipelineConfig = DEFAULT_CONFIG) -> DataFrame:
-    """``gt_900_week_count``: earlier rows within the lookback above the threshold."""
-    w = series_window().rowsBetween(-config.high_volume_lookback, -1)
-    hot = F.count_if(units() > config.high_volume_threshold).over(w)
-    return weekly.withColumn("gt_900_week_count", F.coalesce(hot, F.lit(0)).cast("bigint"))
-
-
-def moving_units_sum(weekly: DataFrame, config: PipelineConfig = DEFAULT_CONFIG) -> DataFrame:
-    """``units_8_week_sum``: units over 4 rows before, this row and 3 after."""
-    w = series_window().rowsBetween(-config.moving_sum_before, config.moving_sum_after)
-    return weekly.withColumn("units_8_week_sum", F.sum(units()).over(w).cast("bigint"))
+    All three use the same partitioning and order (with different frames), so
+    Spark evaluates them in one window operator.
+    """
+    w = series_window()
+    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    p_weeks = F.count(F.when(F.col("type") == "P", F.col("week"))).over(whole)
+    weeks = F.count("week").over(whole)
+    lookback = w.rowsBetween(-config.high_volume_lookback, -1)
+    hot = F.count_if(units() > config.high_volume_threshold).over(lookback)
+    around = w.rowsBetween(-config.moving_sum_before, config.moving_sum_after)
+    return {
+        "promo_pct": decimal_ratio(p_weeks, weeks, 3),
+        "gt_900_week_count": F.coalesce(hot, F.lit(0)).cast("bigint"),
+        "units_8_week_sum": F.sum(units()).over(around).cast("bigint"),
+    }
 
 
 def product_weekly_metrics(weekly: DataFrame, config: PipelineConfig = DEFAULT_CONFIG) -> DataFrame:
     """The weekly rows plus promo_pct, gt_900_week_count and units_8_week_sum."""
-    out = promo_week_share(weekly)
-    out = high_volume_week_count(out, config)
-    return moving_units_sum(out, config)
+    return weekly.withColumns(metric_columns(config))
 
 
 def product_promo_share(weekly: DataFrame) -> DataFrame:

@@ -8,34 +8,45 @@ after a row, so a run's frame weeks sit at ``b0`` and ``f0`` and its size is
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from promolift.functions.columns import ignore_nulls_offset, running, series_window
 
 
-def promo_run_bounds(baseline: DataFrame) -> DataFrame:
-    """Add ``flag``, ``b0``, ``f0`` and ``window_size``."""
+def flag_columns() -> dict[str, Column]:
+    """``flag`` (1 on non-promotion rows) and its position, before the run windows."""
+    non_p = F.col("type_2") != "P"
+    return {
+        "flag": F.when(non_p, F.lit(1)).otherwise(F.lit(0)),
+        "_flag_pos": F.when(non_p, F.col("id_row_num")),
+    }
+
+
+def run_window_columns() -> dict[str, Column]:
+    """Window inputs of bounds and markers; all share the series window."""
     w = series_window()
-    flagged = baseline.withColumns(
-        {
-            "flag": F.when(F.col("type_2") != "P", F.lit(1)).otherwise(F.lit(0)),
-            "_flag_pos": F.when(F.col("type_2") != "P", F.col("id_row_num")),
-        }
-    )
-    bounded = flagged.withColumns(
-        {
-            "b0": F.max("_flag_pos").over(running(w)),
-            "f0": F.coalesce(F.col("_flag_pos"), ignore_nulls_offset("lead", "_flag_pos", 1).over(w)),
-        }
-    )
-    size = F.when(F.col("f0") == F.col("b0"), F.lit(0).cast("bigint")).otherwise(
-        F.col("f0") - F.col("b0") - 1
-    )
-    return bounded.withColumn("window_size", size).drop("_flag_pos")
+    return {
+        "b0": F.max("_flag_pos").over(running(w)),
+        "_next_flag_pos": ignore_nulls_offset("lead", "_flag_pos", 1).over(w),
+        "_prev_flag": F.lag("flag", 1).over(w),
+        "_next_flag": F.lead("flag", 1).over(w),
+    }
+
+
+def run_bound_columns() -> dict[str, Column]:
+    f0 = F.coalesce(F.col("_flag_pos"), F.col("_next_flag_pos"))
+    size = F.when(f0 == F.col("b0"), F.lit(0).cast("bigint")).otherwise(f0 - F.col("b0") - 1)
+    return {"f0": f0, "window_size": size}
 
 
-def _markers(prev_flag, next_flag):
+def promo_run_bounds(baseline: DataFrame) -> DataFrame:
+    """Add ``flag``, ``b0``, ``f0`` and ``window_size`` (and marker inputs)."""
+    df = baseline.withColumns(flag_columns()).withColumns(run_window_columns())
+    return df.withColumns(run_bound_columns())
+
+
+def marker_columns(prev_flag: Column, next_flag: Column) -> dict[str, Column]:
     flag = F.col("flag")
     frame = (flag == 1) & ((prev_flag == 0) | (next_flag == 0))
     start = (flag == 0) & (prev_flag == 1)
@@ -50,10 +61,10 @@ def _markers(prev_flag, next_flag):
 
 def promo_run_markers(runs: DataFrame) -> DataFrame:
     """0/1 markers from each row's previous and next row in the same series."""
-    w = series_window()
-    return runs.withColumns(
-        _markers(F.lag("flag", 1).over(w), F.lead("flag", 1).over(w))
-    )
+    if "_prev_flag" not in runs.columns:
+        w = series_window()
+        runs = runs.withColumns({"_prev_flag": F.lag("flag", 1).over(w), "_next_flag": F.lead("flag", 1).over(w)})
+    return runs.withColumns(marker_columns(F.col("_prev_flag"), F.col("_next_flag")))
 
 
 def promo_run_markers_cross_series(runs: DataFrame, prefix_len: int = 2) -> DataFrame:
@@ -114,7 +125,7 @@ def promo_run_markers_cross_series(runs: DataFrame, prefix_len: int = 2) -> Data
     with_ends = runs.join(ends, runs["id"].eqNullSafe(ends["_end_id"]), "left").drop("_end_id")
     prev_flag = F.when(n == 1, F.col("_pred_last")).otherwise(F.lag("flag", 1).over(w))
     next_flag = F.when(n == last_pos, F.col("_pred_first")).otherwise(F.lead("flag", 1).over(w))
-    return with_ends.withColumns(_markers(prev_flag, next_flag)).drop("_pred_first", "_pred_last")
+    return with_ends.withColumns(marker_columns(prev_flag, next_flag)).drop("_pred_first", "_pred_last")
 
 
 def promo_run_summary(runs: DataFrame) -> DataFrame:

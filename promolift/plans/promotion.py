@@ -1,24 +1,38 @@
 """The promotion baseline pipeline as one lazy DataFrame plan.
 
 ``promotion_baseline`` chains every stage from weekly rows to the final
-redistributed baseline.  The category-week share join runs first, so all
-product windows that follow (metrics, neighbours, runs, lift) share one
-shuffle on ``id`` and one sort per series: with defaults the plan has the
-rollup shuffle, a small share aggregate, and the ``id`` shuffle.
+redistributed baseline.  The category-week share join runs first, so every
+product window that follows shares one shuffle on ``id`` and one sort per
+series.  Windows run in four passes over narrow rows (positions and metrics;
+neighbours and run bounds; frame weeks; run totals), and the wide report
+columns of each stage are computed once, in the final projection.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from promolift.config import DEFAULT_CONFIG, PipelineConfig
-from promolift.operators.baseline import estimate_baseline
+from promolift.operators.baseline import (
+    baseline_detail_columns,
+    clean_struct,
+    neighbor_side_columns,
+    neighbor_window_columns,
+    position_columns,
+    with_baseline_values,
+)
 from promolift.operators.cannibalization import SHARE_COLUMNS, cannibalization_label
-from promolift.operators.lift import lift_baseline
-from promolift.operators.metrics import product_weekly_metrics
-from promolift.operators.runs import promo_run_bounds, promo_run_markers, promo_run_markers_cross_series
+from promolift.operators.lift import lift_core, lift_detail_columns
+from promolift.operators.metrics import metric_columns
+from promolift.operators.runs import (
+    flag_columns,
+    marker_columns,
+    promo_run_markers_cross_series,
+    run_bound_columns,
+    run_window_columns,
+)
 from promolift.operators.weekly import WEEKLY_COLUMNS, weekly_rollup
+from pyspark.sql import functions as F
 
 
 def stage_columns(k: int = 4) -> dict[str, list[str]]:
@@ -80,17 +94,24 @@ def baseline_from_weekly(
     broadcast_shares: bool = False,
 ) -> DataFrame:
     """Every stage after the weekly rollup, as one plan; 92 columns in stage order."""
+    k = config.neighbors
     weekly = weekly.select(*WEEKLY_COLUMNS)
-    labelled = cannibalization_label(weekly, config, shares, broadcast_shares)
-    metrics = product_weekly_metrics(labelled, config)
-    baseline = estimate_baseline(metrics, config)
-    runs = promo_run_bounds(baseline)
+    df = cannibalization_label(weekly, config, shares, broadcast_shares)
+    # Pass 1: positions, clean-week counts and the product metrics.
+    df = df.withColumns({**position_columns(), **metric_columns(config)})
+    # Pass 2: neighbours of the latest clean week and the run bounds.
+    df = df.withColumns({"_clean_v": clean_struct(), **flag_columns()})
+    df = df.withColumns({**neighbor_window_columns(k), **run_window_columns()})
+    df = df.withColumns({**neighbor_side_columns(k), **run_bound_columns()})
+    df = with_baseline_values(df, k)
     if config.cross_series_markers:
-        runs = promo_run_markers_cross_series(runs)
+        df = promo_run_markers_cross_series(df)
     else:
-        runs = promo_run_markers(runs)
-    final = lift_baseline(runs, config)
-    return final.select(*stage_columns(config.neighbors)["final"])
+        df = df.withColumns(marker_columns(F.col("_prev_flag"), F.col("_next_flag")))
+    # Passes 3 and 4: frame weeks, then run totals keyed by (id, f0).
+    df = lift_core(df, config)
+    df = df.withColumns({**baseline_detail_columns(k), **lift_detail_columns()})
+    return df.select(*stage_columns(k)["final"])
 
 
 def promotion_baseline(daily: DataFrame, config: PipelineConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -109,4 +130,3 @@ RESULT_COLUMNS = [
 
 def select_result(final: DataFrame, columns: list[str] | None = None) -> DataFrame:
     return final.select(*(columns or RESULT_COLUMNS))
-
