@@ -94,23 +94,25 @@ def _distance_sql(side: str, i: int) -> str:
 
 def _component_sql(side: str, i: int) -> str:
     """Component in hundredths: round(100 / |d|), 0 when d is 0 or NULL."""
-    d = _distance_sql(side, i)
-    return f"(CASE WHEN {d} IS NULL OR {d} = 0 THEN 0L ELSE (200 + abs({d})) div (2 * abs({d})) END)"
+    d = f"abs{_distance_sql(side, i)}"
+    return f"coalesce((200 + {d}) div nullif(2 * {d}, 0), 0L)"
 
 
 def scaled_component_columns(k: int = 4) -> dict[str, Column]:
     return {f"_c_{s}_{i}": F.expr(_component_sql(s, i)) for s in ("up", "down") for i in range(1, k + 1)}
 
 
+def _weight_sql(component: str, total: str) -> str:
+    """Weight in hundredths: round(100 * c / total), 0 when total is 0."""
+    return f"coalesce((200 * {component} + {total}) div nullif(2 * ({total}), 0), 0L)"
+
+
 def scaled_weight_columns(k: int = 4) -> dict[str, Column]:
-    """Weights in hundredths: round(100 * c_i / total), 0 when total is 0."""
     cols = {}
     for s in ("up", "down"):
-        total = " + ".join(f"_c_{s}_{i}" for i in range(1, k + 1))
+        total = "(" + " + ".join(f"_c_{s}_{i}" for i in range(1, k + 1)) + ")"
         for i in range(1, k + 1):
-            cols[f"_w_{s}_{i}"] = F.expr(
-                f"CASE WHEN ({total}) > 0 THEN (200 * _c_{s}_{i} + ({total})) div (2 * ({total})) ELSE 0L END"
-            )
+            cols[f"_w_{s}_{i}"] = F.expr(_weight_sql(f"_c_{s}_{i}", total))
     return cols
 
 
@@ -123,12 +125,8 @@ def scaled_average_columns(k: int = 4) -> dict[str, Column]:
 
 
 def _estimate_h() -> Column:
-    half = (
-        "(CASE WHEN _pre_h + _post_h < 0 THEN -1 ELSE 1 END) * ((abs(_pre_h + _post_h) + 1) div 2)"
-    )
-    return F.expr(
-        f"CASE WHEN _pre_h IS NULL THEN _post_h WHEN _post_h IS NULL THEN _pre_h ELSE {half} END"
-    )
+    """Mean of both sides rounded half away from zero, else the side present."""
+    return F.expr("coalesce((_pre_h + _post_h) div 2 + (_pre_h + _post_h) % 2, _pre_h, _post_h)")
 
 
 def with_baseline_values(df: DataFrame, k: int = 4) -> DataFrame:
@@ -169,10 +167,9 @@ def baseline_detail_columns(k: int = 4) -> dict[str, Column]:
         for i in range(1, k + 1):
             cols[f"component_{side}_{i}"] = from_scaled(F.expr(_component_sql(side, i)), 2, 10)
     for side in ("up", "down"):
-        total = " + ".join(_component_sql(side, j) for j in range(1, k + 1))
+        total = "(" + " + ".join(_component_sql(side, j) for j in range(1, k + 1)) + ")"
         for i in range(1, k + 1):
-            c = _component_sql(side, i)
-            w = F.expr(f"CASE WHEN ({total}) > 0 THEN (200 * {c} + ({total})) div (2 * ({total})) ELSE 0L END")
+            w = F.expr(_weight_sql(_component_sql(side, i), total))
             cols[f"weight_{side}_{i}"] = from_scaled(w, 2, 10)
     return cols
 
