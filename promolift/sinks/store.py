@@ -82,6 +82,33 @@ def read_stage(spark: SparkSession, target: str) -> DataFrame:
     return spark.read.parquet(f"{target.rstrip('/')}/{versions[-1]}")
 
 
+def write_tagged(df: DataFrame, target: str, tag: str) -> str:
+    """Store ``df`` as a new version labelled ``tag`` (e.g. the load period it merged).
+
+    The labels of committed versions form the ledger of what a stored table
+    has absorbed: a version only counts once Spark's commit wrote ``_SUCCESS``,
+    so a table and its ledger entry appear together or not at all.
+    """
+    if "." in tag or "/" in tag:
+        raise ValueError(f"tag must not contain '.' or '/': {tag!r}")
+    version = f"{VERSION_PREFIX}{time.time_ns():020d}.{tag}"
+    path = f"{target.rstrip('/')}/{version}"
+    df.write.mode("errorifexists").parquet(path)
+    return path
+
+
+def committed_tags(spark: SparkSession, target: str) -> list[str]:
+    """Labels of the committed tagged versions of a stored table, oldest first."""
+    return [v.split(".", 1)[1] for v in committed_versions(spark, target) if "." in v]
+
+
+def read_stage_or(spark: SparkSession, target: str, empty: DataFrame) -> DataFrame:
+    """The newest committed version, or ``empty`` when nothing is stored yet."""
+    if committed_versions(spark, target):
+        return read_stage(spark, target)
+    return empty
+
+
 def store_and_reload(spark: SparkSession, df: DataFrame, target: str) -> DataFrame:
     """Write a stage and continue from the stored copy (cuts the lineage)."""
     return spark.read.parquet(write_stage(df, target))
