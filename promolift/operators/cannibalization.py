@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from promolift.config import DEFAULT_CONFIG, PipelineConfig
 from promolift.functions.columns import decimal_ratio
 from promolift.functions.types import CAT_SHARE
+from promolift.operators.weekly import WEEKLY_ROLLUP_SQL
 
 CATEGORY_WEEK = ["category", "year", "week"]
 SHARE_COLUMNS = ["category_p_count", "category_all_count", "cat_week_promo_pct"]
@@ -73,3 +74,34 @@ def cannibalization_label(
     type_2 = F.when(is_p, F.lit("P")).when(d_week, F.lit("D")).otherwise(F.lit("R"))
     keep = [c for c in weekly.columns]
     return joined.select(*keep, *share_cols, type_2.alias("type_2"))
+
+
+def _share_sql(weekly_sql: str, flag: bool) -> str:
+    """Category-week shares over a weekly rollup query; the share is rounded
+    half up to 13 places with integer arithmetic (DuckDB dialect)."""
+    flag_column = ",\n       CASE WHEN pct >= 0.2 THEN 1 ELSE 0 END AS cannibalizing" if flag else ""
+    return f"""
+WITH weekly AS ({weekly_sql}),
+counts AS (
+  SELECT category, year, week,
+         COUNT(CASE WHEN type = 'P' THEN 1 END) AS category_p_count,
+         count(*) AS category_all_count
+  FROM weekly
+  WHERE category IS NOT NULL AND year IS NOT NULL AND week IS NOT NULL
+  GROUP BY category, year, week
+),
+shares AS (
+  SELECT *,
+         (CAST(category_p_count AS HUGEINT) * 20000000000000 + category_all_count)
+           // (2 * category_all_count) AS scaled
+  FROM counts
+)
+SELECT category, year, week, category_p_count, category_all_count, pct AS cat_week_promo_pct{flag_column}
+FROM (SELECT *, CAST(scaled * CAST(0.0000000000001 AS DECIMAL(14,13)) AS DECIMAL(23,13)) AS pct FROM shares) AS s
+"""
+
+
+# Category-week promotion shares of the daily rollup, in SQL; a reference for
+# ``category_week_promo_share``, and with the threshold flag for the streaming job.
+CATEGORY_WEEK_SHARE_SQL = _share_sql(WEEKLY_ROLLUP_SQL, flag=False)
+CATEGORY_WEEK_SHARE_FLAG_SQL = _share_sql(WEEKLY_ROLLUP_SQL, flag=True)

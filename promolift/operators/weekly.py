@@ -100,3 +100,31 @@ def mixed_type_weeks(daily: DataFrame, config: PipelineConfig = DEFAULT_CONFIG)
         majority_type(F.col("p_count"), F.col("r_count")).alias("type"),
         (F.col("p_count") == F.col("r_count")).cast("int").alias("tie"),
     )
+
+
+# The daily rows with product codes restored, as DuckDB or Spark SQL over a
+# ``daily_sales`` view; a reference for ``pad_ids``.
+PADDED_DAILY_SALES_SQL = """
+SELECT lpad(CAST(id AS VARCHAR), CAST(greatest(length(CAST(id AS VARCHAR)), 4) AS INTEGER), '0') AS id,
+       category, date, type, promo_units, reg_units, year, week
+FROM daily_sales
+"""
+
+# The weekly rollup of ``daily_sales`` in SQL; a reference for ``weekly_rollup``.
+WEEKLY_ROLLUP_SQL = """
+WITH sums AS (
+  SELECT lpad(CAST(id AS VARCHAR), CAST(greatest(length(CAST(id AS VARCHAR)), 4) AS INTEGER), '0') AS id,
+         category, year, week,
+         COUNT(CASE WHEN type = 'P' THEN 1 END) AS p_count,
+         COUNT(CASE WHEN type = 'R' THEN 1 END) AS r_count,
+         CAST(sum(promo_units) AS BIGINT) AS promo_sum,
+         CAST(sum(reg_units) AS BIGINT) AS reg_sum
+  FROM daily_sales
+  GROUP BY 1, 2, 3, 4
+)
+SELECT id, category, year, week, p_count, r_count,
+       CASE WHEN p_count > r_count THEN 'P' ELSE 'R' END AS type,
+       CASE WHEN p_count > r_count THEN promo_sum ELSE CAST(0 AS BIGINT) END AS promo_units,
+       CASE WHEN p_count > r_count THEN CAST(0 AS BIGINT) ELSE reg_sum END AS reg_units
+FROM sums
+"""
