@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from promolift.config import DEFAULT_CONFIG, PipelineConfig
 from promolift.functions.columns import decimal_ratio, series_window, units
+from promolift.operators.weekly import WEEKLY_ROLLUP_SQL
 
 
 def metric_columns(config: PipelineConfig = DEFAULT_CONFIG) -> dict[str, Column]:
@@ -50,3 +51,22 @@ def product_promo_share(weekly: DataFrame) -> DataFrame:
         "id", "weeks", "promo_weeks",
         decimal_ratio(F.col("promo_weeks"), F.col("weeks"), 3).alias("promo_pct"),
     )
+
+
+# Per-product promotion-week share of the daily rollup, in SQL (DuckDB dialect);
+# a reference for ``product_promo_share``.  The share is rounded half up to
+# three places with integer arithmetic.
+PRODUCT_PROMO_SHARE_SQL = f"""
+WITH weekly AS ({WEEKLY_ROLLUP_SQL}),
+counts AS (
+  SELECT id, COUNT(week) AS weeks, COUNT(CASE WHEN type = 'P' THEN week END) AS promo_weeks
+  FROM weekly
+  GROUP BY id
+)
+SELECT id, weeks, promo_weeks,
+       CASE WHEN weeks > 0 THEN
+         CAST(CAST((CAST(promo_weeks AS HUGEINT) * 2000 + weeks) // (2 * weeks) AS DECIMAL(18,0))
+              * CAST(0.001 AS DECIMAL(4,3)) AS DECIMAL(10,3))
+       END AS promo_pct
+FROM counts
+"""

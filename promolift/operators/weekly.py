@@ -102,18 +102,21 @@ def mixed_type_weeks(daily: DataFrame, config: PipelineConfig = DEFAULT_CONFIG)
     )
 
 
-# The daily rows with product codes restored, as DuckDB or Spark SQL over a
-# ``daily_sales`` view; a reference for ``pad_ids``.
-PADDED_DAILY_SALES_SQL = """
-SELECT lpad(CAST(id AS VARCHAR), CAST(greatest(length(CAST(id AS VARCHAR)), 4) AS INTEGER), '0') AS id,
+# Reference SQL (DuckDB dialect) over a ``daily_sales`` view for the
+# operators of this module; the tests compare the Spark results with it.
+_PADDED_ID = "lpad(CAST(id AS VARCHAR), CAST(greatest(length(CAST(id AS VARCHAR)), 4) AS INTEGER), '0')"
+
+# The daily rows with product codes restored; a reference for ``pad_ids``.
+PADDED_DAILY_SALES_SQL = f"""
+SELECT {_PADDED_ID} AS id,
        category, date, type, promo_units, reg_units, year, week
 FROM daily_sales
 """
 
 # The weekly rollup of ``daily_sales`` in SQL; a reference for ``weekly_rollup``.
-WEEKLY_ROLLUP_SQL = """
+WEEKLY_ROLLUP_SQL = f"""
 WITH sums AS (
-  SELECT lpad(CAST(id AS VARCHAR), CAST(greatest(length(CAST(id AS VARCHAR)), 4) AS INTEGER), '0') AS id,
+  SELECT {_PADDED_ID} AS id,
          category, year, week,
          COUNT(CASE WHEN type = 'P' THEN 1 END) AS p_count,
          COUNT(CASE WHEN type = 'R' THEN 1 END) AS r_count,
@@ -128,3 +131,39 @@ SELECT id, category, year, week, p_count, r_count,
        CASE WHEN p_count > r_count THEN CAST(0 AS BIGINT) ELSE reg_sum END AS reg_units
 FROM sums
 """
+
+# Units the weekly vote discards; a reference for ``weekly_units_discarded``.
+WEEKLY_UNITS_DISCARDED_SQL = f"""
+WITH sums AS (
+  SELECT {_PADDED_ID} AS id, category, year, week,
+         COUNT(CASE WHEN type = 'P' THEN 1 END) AS p_count,
+         COUNT(CASE WHEN type = 'R' THEN 1 END) AS r_count,
+         CAST(coalesce(sum(promo_units), 0) AS BIGINT) AS dp,
+         CAST(coalesce(sum(reg_units), 0) AS BIGINT) AS dr
+  FROM daily_sales
+  GROUP BY 1, 2, 3, 4
+)
+SELECT id, category, year, week,
+       CASE WHEN p_count > r_count THEN 'P' ELSE 'R' END AS type,
+       dp AS daily_promo_units, dr AS daily_reg_units,
+       CASE WHEN p_count > r_count THEN dp ELSE dr END AS kept_units,
+       dp + dr - CASE WHEN p_count > r_count THEN dp ELSE dr END AS discarded_units
+FROM sums
+"""
+
+# Product-weeks mixing P and R rows or carrying other labels; a reference for ``mixed_type_weeks``.
+MIXED_TYPE_WEEKS_SQL = f"""
+WITH g AS (
+  SELECT {_PADDED_ID} AS id, category, year, week,
+         COUNT(CASE WHEN type = 'P' THEN 1 END) AS p_count,
+         COUNT(CASE WHEN type = 'R' THEN 1 END) AS r_count,
+         COUNT(CASE WHEN type IS NULL OR type NOT IN ('P', 'R') THEN 1 END) AS other_count
+  FROM daily_sales
+  GROUP BY 1, 2, 3, 4
+)
+SELECT id, category, year, week, p_count, r_count, other_count,
+       CASE WHEN p_count > r_count THEN 'P' ELSE 'R' END AS type,
+       CASE WHEN p_count = r_count THEN 1 ELSE 0 END AS tie
+FROM g
+WHERE (p_count > 0 AND r_count > 0) OR other_count > 0
+"""
