@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from promolift.config import DEFAULT_CONFIG, PipelineConfig
 from promolift.functions.columns import decimal_ratio, units
 from promolift.functions.types import FINAL
+from promolift.operators.weekly import WEEKLY_ROLLUP_SQL
 
 KEYS = ["id", "category", "year", "week"]
 
@@ -264,3 +265,22 @@ def peak_season_run_share(factors: DataFrame, final: DataFrame) -> DataFrame:
         decimal_ratio(F.col("lifted_runs"), F.col("long_runs"), 3).alias("lifted_share"),
         "null_factor_runs", "avg_up_degree",
     )
+
+
+# The 100 product-weeks with the most units, in SQL (DuckDB dialect) over a
+# ``daily_sales`` view; a reference for ``top_unit_weeks``.
+TOP_UNIT_WEEKS_SQL = f"""
+WITH weekly AS ({WEEKLY_ROLLUP_SQL}),
+u AS (
+  SELECT id, category, year, week, type, promo_units + reg_units AS units
+  FROM weekly
+  WHERE promo_units + reg_units IS NOT NULL
+),
+ranked AS (
+  SELECT CAST(row_number() OVER (ORDER BY units DESC, id ASC NULLS LAST, year ASC NULLS LAST,
+                                 week ASC NULLS LAST, category ASC NULLS LAST) AS INTEGER) AS rank,
+         id, category, year, week, type, units
+  FROM u
+)
+SELECT * FROM ranked WHERE rank <= 100
+"""
