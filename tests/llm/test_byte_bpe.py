@@ -33,8 +33,16 @@ def odd_texts():
 
 def test_ids_equal_the_library(ranks, library):
     pieces = byte_bpe.PieceIds(ranks)
-    for text in odd_texts():
-        assert pieces.encode(text).tolist() == library.encode_ordinary(text), repr(text)
+    texts = odd_texts()
+    for text, ids in zip(texts, pieces.encode(texts)):
+        assert ids.tolist() == library.encode_ordinary(text), repr(text)
+
+
+def test_both_split_patterns_agree():
+    every_latin = "".join(f"{chr(i)}{chr(i)} a{chr(i)}1 {chr(i)}" for i in range(0x250))
+    for text in [every_latin, *odd_texts()]:
+        latin = "".join(c for c in text if c < "\u0250")
+        assert byte_bpe.split_pieces(latin) == byte_bpe._split(latin)
 
 
 def test_query_digests(spark, library, tmp_path):
