@@ -22,10 +22,13 @@ COORDINATES = 1 << 20
 
 # The classifier is fitted on at most about this many labelled texts.
 TRAINING_TEXTS = 12_000
-EPOCHS = 4
+EPOCHS = 6
 
 # Rate and penalties of the follow-the-regularised-leader updates.
-ALPHA, BETA, L1, L2 = 0.3, 1.0, 0.6, 0.1
+ALPHA, BETA, L1, L2 = 5.0, 1.0, 8.0, 0.0
+
+# Toxic texts are the rarer ones; each counts this many times.
+TOXIC_WEIGHT = 4.0
 
 TOXIC_FROM = 0.7
 
@@ -69,7 +72,7 @@ class FollowTheLeader:
     def learn(self, at: np.ndarray, label: int) -> None:
         at = np.append(at, COORDINATES)
         w = self.weights(at)
-        g = _logistic(w.sum()) - label
+        g = (_logistic(w.sum()) - label) * (TOXIC_WEIGHT if label else 1)
         n = self.n[at]
         sigma = (np.sqrt(n + g * g) - np.sqrt(n)) / ALPHA
         self.z[at] += g - sigma * w
