@@ -12,8 +12,9 @@ blocks than that, so linked sets agree on some blocks exactly (pigeonhole).
 2. The others are joined on their rarest blocks, as many as needed to be sure.
    Very common blocks, from licence lines or shared passages, are rarely among them.
 3. Candidates are verified on the full sets.  First each set is held against
-   one partner; then only pairs that aren't connected yet are.  A group of
-   thousands of copies so costs thousands of comparisons, not millions.
+   one partner; then only pairs that aren't connected yet are, and only if the
+   Hamming distance of their sketches allows a link.  A group of thousands of
+   edited copies so costs thousands of comparisons, not millions.
 
 Equal sets count as one throughout, and all of their documents get its result.
 """
@@ -39,6 +40,9 @@ SIMILARITY_PERCENT = 80
 BAND_RATIO = 1.6
 SKETCH_BITS_PER_BLOCK = 1 << 20
 
+# Sets of one group that are compared with each other in one task.
+GROUP_PART = 4096
+
 _ALL_SHORT = np.uint64(0x5851F42D4C957F2D)
 
 
@@ -168,10 +172,21 @@ def _rarest_keys(table: Table) -> Iterator[pa.RecordBatch]:
     places = table["keys"] - table["agree"] + 1 - (table["keys"] - shared)
     chosen = (shared >= table["agree"]) & (rank < places)
     yield pa.RecordBatch.from_arrays(
-        [pa.array(table["key"][chosen].view(np.int64)), pa.array(table["set"][chosen])], names=["key", "set_id"]
+        [
+            pa.array(table["key"][chosen].view(np.int64)),
+            pa.array(table["set"][chosen]),
+            pa.array((table["keys"] - shared)[chosen].astype(np.int32)),
+        ],
+        names=["key", "set_id", "own_keys"],
     )
 
 
+def one_key_for_each_group(keys: DataFrame) -> DataFrame:
+    """Only one of the keys that the very same sets share, with the number of these sets."""
+    groups = keys.groupBy("key").agg(F.bit_xor(F.xxhash64("set_id")).alias("group"), F.count("*").alias("sets"))
+    return keys.join(groups.groupBy("group", "sets").agg(F.min("key").alias("key")).drop("group"), "key")
+
+
 def document_sets(df: DataFrame, key: str, text: str) -> DataFrame:
     """Set id and number of shingles of every row; the text goes."""
 
@@ -218,11 +233,14 @@ def _sets_of(df: DataFrame, text: str) -> DataFrame:
                 rows, hashes = shingle_sets(part)
                 edges = np.searchsorted(rows, np.arange(part.rows + 1))
                 found = [hashes[a:b].tobytes() for a, b in zip(edges[:-1], edges[1:])]
+                sketches = [parity_sketch(hashes[a:b]) for a, b in zip(edges[:-1], edges[1:])]
                 ids = batch.column(0).slice(part.first, part.rows)
-                sets = pa.RecordBatch.from_arrays([ids, pa.array(found, pa.binary())], names=["set_id", "shingles"])
+                sets = pa.RecordBatch.from_arrays(
+                    [ids, pa.array(found, pa.binary()), pa.array(sketches, pa.binary())], names=["set_id", "shingles", "sketch"]
+                )
                 yield sets.filter(pa.array(ids.to_numpy() == set_ids(rows, hashes, part.rows)[0]))
 
-    return df.select("set_id", text).mapInArrow(listed, "set_id long, shingles binary")
+    return df.select("set_id", text).mapInArrow(listed, "set_id long, shingles binary, sketch binary")
 
 
 def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -242,20 +260,60 @@ def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right").mapInArrow(compare, "a long, b long")
 
 
+def parity_sketch(shingles: np.ndarray) -> bytes:
+    """One flipped bit for each shingle; a power of two of bits, at least twice as many as shingles.
+
+    Longer sketches fold onto shorter ones by exclusive or, which keeps the bound.
+    """
+    bits = max(64, 1 << (2 * len(shingles) - 1).bit_length()) if len(shingles) else 64
+    flips = np.bincount((mix(shingles + np.uint64(5)) & np.uint64(bits - 1)).astype(np.int64), minlength=bits)
+    return np.packbits(flips & 1 == 1, bitorder="little").tobytes()
+
+
+def folded_sketches(sketches: list[bytes]) -> np.ndarray:
+    """Sketches of different lengths as rows of 64-bit numbers, folded to the shortest."""
+    shortest = min(map(len, sketches)) // 8
+    return np.stack([np.bitwise_xor.reduce(np.frombuffer(x, np.uint64).reshape(-1, shortest)) for x in sketches])
+
+
 def _unconnected_pairs(group: pa.Table) -> pa.Table:
-    """Pairs of sets that share a key but aren't in one component yet."""
-    ids, roots = (group.column(c).to_numpy() for c in ("set_id", "root"))
-    order = np.argsort(ids)
-    ids, roots = ids[order], roots[order]
+    """Pairs of a group that aren't in one component yet and whose sketches allow a link.
+
+    ``left`` and ``right`` tell the parts of a large group that meet here.
+    """
+    ids, roots, sizes, parts = (group.column(c).to_numpy() for c in ("set_id", "root", "n_shingles", "part"))
+    across = group.column("left")[0].as_py() != group.column("right")[0].as_py()
     a, b = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
     if (roots != roots[0]).any():
+        sketches = folded_sketches(group.column("sketch").to_pylist())
         for i in range(len(ids) - 1):
-            other = ids[i + 1 :][roots[i + 1 :] != roots[i]]
-            a.append(np.full(len(other), ids[i]))
-            b.append(other)
+            other = i + 1 + np.flatnonzero((roots[i + 1 :] != roots[i]) & ((parts[i + 1 :] != parts[i]) == across))
+            distance = np.bitwise_count(sketches[other] ^ sketches[i]).sum(axis=1)
+            other = other[distance <= _difference(sizes[other], sizes[i])]
+            a.append(np.minimum(ids[other], ids[i]))
+            b.append(np.maximum(ids[other], ids[i]))
     return pa.table({"a": np.concatenate(a), "b": np.concatenate(b)})
 
 
+def open_pairs(keys: DataFrame, roots: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs ``a``, ``b`` that share a key, may be linked and aren't connected yet.
+
+    Groups larger than ``GROUP_PART`` are cut into parts and every two parts
+    meet in a task of their own, so no task holds more than two parts.
+    """
+    rooted = keys.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
+    mixed = rooted.groupBy("key").agg((F.min("root") != F.max("root")).alias("mixed")).where("mixed").select("key")
+    count = F.ceil(F.col("sets") / GROUP_PART).cast("int")
+    members = (
+        rooted.join(mixed, "key")
+        .withColumn("part", F.pmod(F.hash("set_id"), count))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), count - 1)))
+        .select("key", "set_id", "root", "part", F.least("part", "other").alias("left"), F.greatest("part", "other").alias("right"))
+        .join(sets.select("set_id", "sketch", (F.length("shingles") / 8).cast("long").alias("n_shingles")), "set_id")
+    )
+    return members.groupBy("key", "left", "right").applyInArrow(_unconnected_pairs, "a long, b long").distinct()
+
+
 def linked_documents(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """For every row its number of shingles and the smallest key reachable over links.
 
@@ -266,8 +324,9 @@ def linked_documents(df: DataFrame, key: str = "doc_id", text: str = "text") ->
     buckets = bucket_count(df.sparkSession)
     documents = stored(document_sets(df, key, text), "document-sets")
     shared = by_bucket(_sketch_blocks(df, text, buckets), _KEY_TYPES, lambda t: _shared_keys(t, buckets), BLOCKS)
-    schema = "key long, set_id long"
-    keys = stored(by_bucket(shared, _SHARED_TYPES, _rarest_keys, schema).distinct(), "rare-keys")
+    schema = "key long, set_id long, own_keys int"
+    keys = stored(by_bucket(shared, _SHARED_TYPES, _rarest_keys, schema), "rare-keys")
+    keys = stored(one_key_for_each_group(keys), "group-keys")
 
     # One text for each set that may have a partner.
     holders = documents.join(keys.select("set_id").distinct(), "set_id").groupBy("set_id").agg(F.min("doc_id").alias("holder"))
@@ -275,17 +334,15 @@ def linked_documents(df: DataFrame, key: str = "doc_id", text: str = "text") ->
     texts = texts.join(holders, texts.doc_id.eqNullSafe(holders.holder))
     sets = stored(_sets_of(texts, text).dropDuplicates(["set_id"]), "candidate-sets")
 
-    # Each set against one partner, the smallest it shares a key with.
-    least = keys.groupBy("key").agg(F.min("set_id").alias("b"))
-    first = keys.join(least, "key").where("set_id <> b").groupBy(F.col("set_id").alias("a")).agg(F.min("b").alias("b"))
-    links = stored(verified(first, sets), "links")
+    # Each set against one partner: the one with the fewest keys of its own, as the
+    # original of many edited copies has, among those that it shares a key with.
+    plainest = keys.groupBy("key").agg(F.min(F.struct("own_keys", "set_id")).alias("plainest"))
+    first = keys.join(plainest, "key").groupBy(F.col("set_id").alias("a")).agg(F.min("plainest")["set_id"].alias("b"))
+    links = stored(verified(first.where("a <> b"), sets), "links")
     roots = connected_components(links)
 
-    # Then all pairs that share a key and aren't connected yet.
-    rooted = keys.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
-    mixed = rooted.groupBy("key").agg((F.min("root") != F.max("root")).alias("mixed")).where("mixed").select("key")
-    open_pairs = rooted.join(mixed, "key").groupBy("key").applyInArrow(_unconnected_pairs, "a long, b long").distinct()
-    more = verified(open_pairs, sets)
+    # Then all pairs that share a key, may be linked and aren't connected yet.
+    more = verified(open_pairs(keys, roots, sets), sets)
     roots = connected_components(links.unionByName(more))
 
     rooted = documents.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))

@@ -5,6 +5,7 @@ import re
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from promolift.llm import jaccard_join
 from promolift.llm.text_arrays import text_slices
@@ -56,7 +57,18 @@ def made_up_rows():
     return [(10 + i, texts[j]) for i, j in enumerate(order)]
 
 
-def test_groups_equal_all_pairs(spark, tmp_path):
+def test_folded_sketches_bound_the_difference():
+    rng = np.random.default_rng(1)
+    for sizes in ((3, 4), (100, 130), (60, 70), (1000, 1100)):
+        common = rng.integers(0, 1 << 63, min(sizes) - 2, np.int64).astype(np.uint64)
+        a, b = (np.append(common, rng.integers(0, 1 << 63, n - len(common), np.int64).astype(np.uint64)) for n in sizes)
+        x, y = jaccard_join.folded_sketches([jaccard_join.parity_sketch(a), jaccard_join.parity_sketch(b)])
+        assert 0 < np.bitwise_count(x ^ y).sum() <= sum(sizes) - 2 * len(common)
+
+
+@pytest.mark.parametrize("group_part", [3, 4096])
+def test_groups_equal_all_pairs(spark, tmp_path, monkeypatch, group_part):
+    monkeypatch.setattr(jaccard_join, "GROUP_PART", group_part)
     rows = made_up_rows()
     spark.createDataFrame([(*r, 0) for r in rows], "doc_id long, text string, set_id int").write.parquet(
         f"{tmp_path}/documents.parquet"
