@@ -121,8 +121,10 @@ def segment_copies(documents: DataFrame, windows: Windows) -> DataFrame:
         copies = np.diff(np.append(starts, len(order)))
         group = np.cumsum(new_key)
         several = np.bincount(group[first])[group] > 1 if len(order) else first
+        of_first = np.repeat(starts, copies)
         copies = np.repeat(copies, copies)
-        whole = ~first if windows.first_stays else copies > 1
+        same = (table["ref"] == table["ref"][of_first]) & (table["start"] == table["start"][of_first])
+        whole = ~same if windows.first_stays else copies > 1
         asked = first & several
         chosen = whole | asked
         columns = {k: table[k][chosen] for k in ("ref", "doc", "start", "n", "anchor")}
