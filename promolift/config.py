@@ -26,9 +26,6 @@ class PipelineConfig:
     min_run: int = 3
     lift_floor: Decimal = Decimal("1")
     cross_series_markers: bool = False
-    # Category-week share tables with at most this many rows are broadcast to
-    # the weekly rows; larger ones are joined with a shuffle on the keys.
-    broadcast_max_rows: int = 2_000_000
 
 
 DEFAULT_CONFIG = PipelineConfig()

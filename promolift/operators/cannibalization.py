@@ -48,19 +48,15 @@ def cannibalization_label(
     weekly: DataFrame,
     config: PipelineConfig = DEFAULT_CONFIG,
     shares: DataFrame | None = None,
-    broadcast_shares: bool = False,
 ) -> DataFrame:
     """Attach the category-week counts to R rows and derive ``type_2``.
 
-    ``shares`` may be passed when it was computed (and size-checked) already;
-    ``broadcast_shares`` is only set by callers that checked its row count.
-    Without it, adaptive execution still turns the join into a broadcast at
-    run time when the measured share table is small.
+    ``shares`` may be passed when they were computed already, or when ``weekly``
+    holds only some of the products.  Adaptive execution picks the join by the
+    measured size of the share table.
     """
     if shares is None:
         shares = category_week_promo_share(weekly)
-    if broadcast_shares:
-        shares = F.broadcast(shares)
     joined = weekly.join(shares, on=CATEGORY_WEEK, how="left")
     is_p = F.col("type") == "P"
     share_cols = [

@@ -1,28 +1,28 @@
 """Learned baselines and uplift with Spark ML.
 
-Both models train distributed (Spark ML linear regression on assembled
-feature vectors, solved in one pass by the normal equations) from the weekly
+Both models train distributed (Spark ML linear regression on a handful of
+numeric features, solved in one pass by the normal equations) from the weekly
 series that the pipeline builds, and score every row of interest with a
-plain ``transform``.  The feature table is checkpointed to the session's
-shared checkpoint folder so fitting and scoring read it once.
+plain ``transform``.  Only the columns that a model needs are checkpointed to
+the session's shared checkpoint folder, so fitting and scoring read them once.
 
 * ``regular_units_forecast`` learns log regular units of clean weeks from the
-  product's typical level (mean log units over its clean weeks), season
-  (sine and cosine of the ISO week) and category, and predicts the regular
-  units a promotion week would have sold.
+  product's typical level (mean log units over its other clean weeks), its
+  category's level and season (sine and cosine of the ISO week), and predicts
+  the regular units a promotion week would have sold.
 * ``promo_uplift_model`` learns the log ratio of promotion units to the
   estimated baseline on promotion weeks from run length, position in the
-  run, season, the category's promotion share and category.
+  run, season and the category's promotion share.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.ml import Pipeline
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 KEYS = ["id", "category", "year", "week"]
@@ -33,30 +33,37 @@ def _season(df: DataFrame) -> DataFrame:
     return df.withColumns({"season_sin": F.sin(angle), "season_cos": F.cos(angle)})
 
 
-def _category_features() -> list:
-    return [
-        StringIndexer(inputCol="_category", outputCol="_category_ix", handleInvalid="keep"),
-        OneHotEncoder(inputCol="_category_ix", outputCol="_category_vec", handleInvalid="keep"),
-    ]
+def _mean_of_others(level: str, by: str) -> Column:
+    """Mean of ``level`` over a group without the row's own value; NULL if there is no other."""
+    group = Window.partitionBy(by)
+    total, n = F.sum(level).over(group), F.count(level).over(group)
+    own = F.coalesce(F.col(level), F.lit(0.0))
+    return F.try_divide(total - own, n - F.col(level).isNotNull().cast("int"))
+
+
+def _fitted(train: DataFrame, features: list[str], reg_param: float) -> PipelineModel:
+    return Pipeline(stages=[
+        VectorAssembler(inputCols=features, outputCol="_features"),
+        LinearRegression(featuresCol="_features", labelCol="_label", regParam=reg_param, solver="normal"),
+    ]).fit(train)
 
 
 def regular_units_forecast(final: DataFrame, reg_param: float = 0.01) -> DataFrame:
     """Model-based regular units for promotion weeks, next to the rule baseline."""
     clean = F.col("type_2") == "R"
     log_units = F.log1p(F.greatest(F.col("reg_units"), F.lit(0)).cast("double"))
-    df = _season(final).withColumns({
-        "_category": F.coalesce(F.col("category"), F.lit("(none)")),
-        "_label": F.when(clean & F.col("reg_units").isNotNull(), log_units),
-    })
-    df = df.withColumn("product_level", F.avg("_label").over(Window.partitionBy("id")))
+    df = final.select(
+        *KEYS, "type_2", "promo_units", "estimated_reg_units_2",
+        F.when(clean & F.col("reg_units").isNotNull(), log_units).alias("_label"),
+    )
+    df = df.withColumns({"product_level": _mean_of_others("_label", "id"), "_category_level": _mean_of_others("_label", "category")})
+    # A product without another clean week is taken to sell as its category does.
+    df = df.withColumn("category_level", F.coalesce("_category_level", "product_level"))
+    df = df.withColumn("product_level", F.coalesce("product_level", "category_level"))
     # One materialization feeds both the fit and the scoring.
-    df = df.where(F.col("product_level").isNotNull()).checkpoint()
-    features = ["product_level", "season_sin", "season_cos", "_category_vec"]
-    model = Pipeline(stages=[
-        *_category_features(),
-        VectorAssembler(inputCols=features, outputCol="_features"),
-        LinearRegression(featuresCol="_features", labelCol="_label", regParam=reg_param, solver="normal"),
-    ]).fit(df.where(F.col("_label").isNotNull()))
+    df = _season(df.where(F.col("product_level").isNotNull())).checkpoint()
+    train = df.where(F.col("_label").isNotNull())
+    model = _fitted(train, ["product_level", "category_level", "season_sin", "season_cos"], reg_param)
     scored = model.transform(df.where(F.col("type_2") == "P"))
     return scored.select(
         *KEYS, "promo_units", "estimated_reg_units_2",
@@ -67,28 +74,22 @@ def regular_units_forecast(final: DataFrame, reg_param: float = 0.01) -> DataFra
 def promo_uplift_model(final: DataFrame, shares: DataFrame, reg_param: float = 0.01) -> DataFrame:
     """Predicted promotion units of promotion weeks from run shape and season."""
     by_run = Window.partitionBy("id", "b0")
-    p_rows = final.where(
-        (F.col("type_2") == "P") & F.col("estimated_reg_units_2").isNotNull()
-        & (F.col("estimated_reg_units_2") > 0) & F.col("promo_units").isNotNull()
-        & (F.col("promo_units") > 0)
+    # Runs are measured before weeks that can't be learned from are left out.
+    df = final.where(F.col("type_2") == "P").select(
+        *KEYS, "promo_units", "estimated_reg_units_2",
+        F.count(F.lit(1)).over(by_run).cast("double").alias("run_length"),
+        (F.col("id_row_num") - F.coalesce(F.col("b0"), F.lit(0))).cast("double").alias("run_position"),
+    )
+    df = df.where((F.col("estimated_reg_units_2") > 0) & (F.col("promo_units") > 0)).withColumn(
+        "_label", F.log(F.col("promo_units").cast("double") / F.col("estimated_reg_units_2").cast("double"))
     )
-    df = p_rows.withColumns({
-        "run_length": F.count(F.lit(1)).over(by_run).cast("double"),
-        "run_position": (F.col("id_row_num") - F.coalesce(F.col("b0"), F.lit(0))).cast("double"),
-        "_category": F.coalesce(F.col("category"), F.lit("(none)")),
-        "_label": F.log(F.col("promo_units").cast("double") / F.col("estimated_reg_units_2").cast("double")),
-    })
     df = df.join(
         shares.select("category", "year", "week", F.col("cat_week_promo_pct").cast("double").alias("category_promo_share")),
         ["category", "year", "week"], "left",
     ).fillna(0.0, ["category_promo_share"])
     df = _season(df).checkpoint()
-    features = ["run_length", "run_position", "season_sin", "season_cos", "category_promo_share", "_category_vec"]
-    model = Pipeline(stages=[
-        *_category_features(),
-        VectorAssembler(inputCols=features, outputCol="_features"),
-        LinearRegression(featuresCol="_features", labelCol="_label", regParam=reg_param, solver="normal"),
-    ]).fit(df)
+    features = ["run_length", "run_position", "season_sin", "season_cos", "category_promo_share"]
+    model = _fitted(df, features, reg_param)
     scored = model.transform(df)
     baseline = F.col("estimated_reg_units_2").cast("double")
     predicted = baseline * F.exp(F.col("prediction"))

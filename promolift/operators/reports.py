@@ -6,7 +6,7 @@ Spark combines map-side and shuffles only the partial rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from promolift.config import DEFAULT_CONFIG, PipelineConfig
@@ -75,15 +75,33 @@ def lifted_run_totals(final: DataFrame, config: PipelineConfig = DEFAULT_CONFIG)
     )
 
 
+def _units_less(total: Column, baseline: Column) -> Column:
+    """``total - baseline`` with all 8 places: Spark drops a place for a wider baseline."""
+    return (total - baseline.cast("decimal(30,8)")).cast(FINAL)
+
+
+def _ratio_of_units(total: Column, baseline: Column) -> Column:
+    """``total / baseline`` rounded once, half away from zero, to 3 places.
+
+    Both are whole numbers of 10^-8 units, so the division is one of integers.
+    """
+    whole = (baseline.cast("decimal(27,8)") * 100_000_000).cast("decimal(28,0)")
+    scaled = total.cast("decimal(19,0)") * F.lit(2 * 10**11).cast("decimal(12,0)")
+    sign = F.when(total < 0, F.lit(-1)).otherwise(F.lit(1))
+    # div of decimals truncates to a long, thousandths up to 9 * 10^18.
+    rounded = F.call_function("div", F.abs(scaled) + whole, whole * 2)
+    return (sign * rounded.cast("decimal(19,0)") / 1000).cast("decimal(18,3)")
+
+
 def promo_incremental_units(final: DataFrame) -> DataFrame:
     """Per P week: units sold beyond the final baseline and the lift ratio."""
     base = F.col("estimated_reg_units_2")
     promo = F.col("promo_units")
-    ratio = (promo.cast("decimal(20,0)") / base).cast("decimal(18,3)")
+    ratio = _ratio_of_units(promo, base)
     return final.where(F.col("type_2") == "P").select(
         *KEYS, "promo_units",
         base.alias("baseline"),
-        (promo - base).cast(FINAL).alias("incremental_units"),
+        _units_less(promo, base).alias("incremental_units"),
         F.when(base > 0, ratio).alias("lift_ratio"),
     )
 
@@ -106,8 +124,8 @@ def promo_run_efficiency(runs: DataFrame, final: DataFrame) -> DataFrame:
     return joined.select(
         "id", "first_pos", "run_weeks", "window_size", "promo_units_total",
         baseline.alias("baseline_total"),
-        (total - baseline).cast(FINAL).alias("incremental_total"),
-        F.when(baseline > 0, (total.cast("decimal(20,0)") / baseline).cast("decimal(18,3)")).alias("efficiency"),
+        _units_less(total, baseline).alias("incremental_total"),
+        F.when(baseline > 0, _ratio_of_units(total, baseline)).alias("efficiency"),
     )
 
 
@@ -190,11 +208,12 @@ def seasonal_index_by_category(weekly: DataFrame, peak_index: float = 1.2) -> Da
     by_cat = Window.partitionBy("category")
     overall = F.sum("_sum").over(by_cat) / F.sum("rows").over(by_cat)
     avg = F.col("_sum") / F.col("rows")
+    index = F.try_divide(avg, overall)  # NULL for a category whose units add up to 0
     return by_week.select(
         "category", "week", "rows",
         avg.cast("double").alias("avg_units"),
-        (avg / overall).cast("double").alias("season_index"),
-        ((avg / overall) >= peak_index).cast("int").alias("peak"),
+        index.cast("double").alias("season_index"),
+        F.when(index >= peak_index, F.lit(1)).otherwise(F.lit(0)).alias("peak"),
     )
 
 

@@ -67,7 +67,7 @@ def promo_run_markers(runs: DataFrame) -> DataFrame:
     return runs.withColumns(marker_columns(F.col("_prev_flag"), F.col("_next_flag")))
 
 
-def promo_run_markers_cross_series(runs: DataFrame, prefix_len: int = 2) -> DataFrame:
+def promo_run_markers_cross_series(runs: DataFrame) -> DataFrame:
     """Markers where series ends see the neighbouring product's rows.
 
     Products are ordered by padded id ascending, NULL last.  A series' first
@@ -75,11 +75,11 @@ def promo_run_markers_cross_series(runs: DataFrame, prefix_len: int = 2) -> Data
     row takes the previous product's first row as successor; inside a series
     rows use their own neighbours.
 
-    The previous product is found without a global window over the data:
-    products are grouped by an order-preserving id prefix, ``lag`` runs
-    within each prefix group, and the first product of a group looks up the
-    last product of the nearest earlier group from a per-group summary, whose
-    size is bounded by the number of prefixes rather than by the data.
+    The previous product is found without a global window over the data: one
+    row per product is range-partitioned by id, ``lag`` runs within each
+    partition, and a partition's first product takes its predecessor from a
+    summary with one row per partition.  The partition number is stored with
+    the rows, so it doesn't change between reads.
     """
     w = series_window()
     n = F.col("id_row_num")
@@ -87,35 +87,20 @@ def promo_run_markers_cross_series(runs: DataFrame, prefix_len: int = 2) -> Data
         F.min_by("flag", "id_row_num").alias("first_flag"),
         F.max_by("flag", "id_row_num").alias("last_flag"),
     )
-    # Order-preserving group key; NULL ids sort after every other group.
+    order = F.col("id").asc_nulls_last()
+    ends = ends.repartitionByRange(order).withColumn("_part", F.spark_partition_id()).checkpoint()
+    in_part = Window.partitionBy("_part").orderBy(order)
     ends = ends.withColumns(
         {
-            "_null_id": F.col("id").isNull().cast("int"),
-            "_prefix": F.coalesce(F.substring("id", 1, prefix_len), F.lit("")),
+            "_row": F.row_number().over(in_part),
+            "_before": F.lag(F.struct("first_flag", "last_flag")).over(in_part),
         }
     )
-    in_group = Window.partitionBy("_null_id", "_prefix").orderBy(F.col("id").asc_nulls_last())
-    ends = ends.withColumns(
-        {
-            "_prev_first": F.lag("first_flag").over(in_group),
-            "_prev_last": F.lag("last_flag").over(in_group),
-            "_is_group_head": F.row_number().over(in_group) == 1,
-        }
-    )
-    groups = ends.groupBy("_null_id", "_prefix").agg(
-        F.max_by("first_flag", "id").alias("_g_first"),
-        F.max_by("last_flag", "id").alias("_g_last"),
-    )
-    group_order = Window.orderBy("_null_id", "_prefix")
-    groups = groups.select(
-        "_null_id",
-        "_prefix",
-        F.lag("_g_first").over(group_order).alias("_pg_first"),
-        F.lag("_g_last").over(group_order).alias("_pg_last"),
-    )
-    ends = ends.join(groups, on=["_null_id", "_prefix"], how="left")
-    prev_first = F.when(F.col("_is_group_head"), F.col("_pg_first")).otherwise(F.col("_prev_first"))
-    prev_last = F.when(F.col("_is_group_head"), F.col("_pg_last")).otherwise(F.col("_prev_last"))
+    last = ends.groupBy("_part").agg(F.max_by(F.struct("first_flag", "last_flag"), "_row").alias("_last"))
+    last = last.select("_part", F.lag("_last").over(Window.orderBy("_part")).alias("_part_before"))
+    ends = ends.join(last, "_part")
+    before = F.when(F.col("_row") == 1, F.col("_part_before")).otherwise(F.col("_before"))
+    prev_first, prev_last = before["first_flag"], before["last_flag"]
     ends = ends.select(
         F.col("id").alias("_end_id"),
         prev_first.alias("_pred_first"),

@@ -18,8 +18,8 @@ from promolift.operators.metrics import product_promo_share as promo_share_of
 from promolift.operators.metrics import product_weekly_metrics as metrics_of
 from promolift.operators.weekly import pad_ids
 from promolift.operators.weekly import weekly_rollup as rollup_of
-from promolift.plans.promotion import RESULT_COLUMNS, promotion_baseline
-from promolift.plans.staged import run_promotion_baseline
+from promolift.plans.promotion import RESULT_COLUMNS, baseline_from_weekly
+from promolift.plans.staged import run_promotion_baseline, weekly_once
 from promolift.sinks.store import job_dir, preview_stage as preview_of, read_stage, write_stage
 from promolift.sources.csv_feed import ingest_sales_csv as ingest_of
 from promolift.sources.tables import read_daily_sales, read_sales_feed
@@ -31,8 +31,12 @@ def _weekly(spark: SparkSession, sf_dir: str) -> DataFrame:
     return rollup_of(read_daily_sales(spark, sf_dir))
 
 
+def _weekly_once(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return weekly_once(spark, read_daily_sales(spark, sf_dir), job_dir(spark, "weekly_once", sf_dir))
+
+
 def _final(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return promotion_baseline(read_daily_sales(spark, sf_dir))
+    return baseline_from_weekly(_weekly_once(spark, sf_dir))
 
 
 def pad_product_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -52,7 +56,7 @@ def product_weekly_metrics(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def cannibalization_labels(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Weekly rows labelled P, D (cannibalized) or R."""
-    labelled = cannibalization_label(_weekly(spark, sf_dir))
+    labelled = cannibalization_label(_weekly_once(spark, sf_dir))
     return labelled.select(
         *KEYS, "type", "promo_units", "reg_units",
         "category_p_count", "category_all_count", "cat_week_promo_pct", "type_2",
@@ -61,7 +65,7 @@ def cannibalization_labels(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def baseline_estimates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Inverse-distance weighted baseline of every weekly row."""
-    base = estimate_baseline(cannibalization_label(_weekly(spark, sf_dir)))
+    base = estimate_baseline(cannibalization_label(_weekly_once(spark, sf_dir)))
     return base.select(
         *KEYS, "type_2", "reg_units", "id_row_num", "pre_wma", "post_wma", "estimated_reg_units"
     )
@@ -145,7 +149,7 @@ def product_promo_share(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def clean_week_neighbors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Positions and units of each row's eight baseline neighbours."""
-    df = neighbors_of(cannibalization_label(_weekly(spark, sf_dir)))
+    df = neighbors_of(cannibalization_label(_weekly_once(spark, sf_dir)))
     r = range(1, 5)
     return df.select(
         *KEYS, "id_row_num", "grp",
@@ -157,7 +161,7 @@ def clean_week_neighbors(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def baseline_weights(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Rounded inverse-distance components and weights of each row."""
-    base = estimate_baseline(cannibalization_label(_weekly(spark, sf_dir)))
+    base = estimate_baseline(cannibalization_label(_weekly_once(spark, sf_dir)))
     r = range(1, 5)
     return base.select(
         *KEYS, "component_up_1", "component_up_4", "component_down_1", "component_down_4",

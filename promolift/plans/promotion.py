@@ -91,12 +91,11 @@ def baseline_from_weekly(
     weekly: DataFrame,
     config: PipelineConfig = DEFAULT_CONFIG,
     shares: DataFrame | None = None,
-    broadcast_shares: bool = False,
 ) -> DataFrame:
     """Every stage after the weekly rollup, as one plan; 92 columns in stage order."""
     k = config.neighbors
     weekly = weekly.select(*WEEKLY_COLUMNS)
-    df = cannibalization_label(weekly, config, shares, broadcast_shares)
+    df = cannibalization_label(weekly, config, shares)
     # Pass 1: positions, clean-week counts and the product metrics.
     df = df.withColumns({**position_columns(), **metric_columns(config)})
     # Pass 2: neighbours of the latest clean week and the run bounds.

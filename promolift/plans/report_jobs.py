@@ -18,7 +18,9 @@ from promolift.operators.runs import promo_run_summary as run_summary_of
 from promolift.operators.weekly import mixed_type_weeks as mixed_of
 from promolift.operators.weekly import weekly_rollup
 from promolift.operators.weekly import weekly_units_discarded as discarded_of
-from promolift.plans.promotion import baseline_from_weekly, promotion_baseline
+from promolift.plans.promotion import baseline_from_weekly
+from promolift.plans.staged import weekly_once
+from promolift.sinks.store import job_dir, store_and_reload
 from promolift.sources import csv_feed
 from promolift.sources.tables import read_daily_sales, read_sales_feed, read_weekly_sales
 
@@ -31,12 +33,30 @@ def _weekly(spark, sf_dir):
     return weekly_rollup(_daily(spark, sf_dir))
 
 
+def _weekly_once(spark, sf_dir):
+    return weekly_once(spark, _daily(spark, sf_dir), job_dir(spark, "weekly_once", sf_dir))
+
+
 def _final(spark, sf_dir):
-    return promotion_baseline(_daily(spark, sf_dir))
+    return baseline_from_weekly(_weekly_once(spark, sf_dir))
+
+
+# What reports on whole runs read of the final table.
+RUN_COLUMNS = [
+    "id", "category", "year", "week", "type_2", "promo_units", "id_row_num", "flag", "b0", "f0", "window_size",
+    "window_frame_reg_units_1", "window_frame_reg_units_2", "window_frame_estimated_units_1",
+    "window_frame_estimated_units_2", "up_degree", "up_degree_2", "estimated_reg_units_2",
+]
+
+
+def _final_once(spark, sf_dir):
+    """The final table's run columns, stored for reports that use them more than once."""
+    rows = _final(spark, sf_dir).select(*RUN_COLUMNS)
+    return store_and_reload(spark, rows, f"{job_dir(spark, 'final_once', sf_dir)}/final")
 
 
 def _labelled(spark, sf_dir):
-    return cannibalization_label(_weekly(spark, sf_dir))
+    return cannibalization_label(_weekly_once(spark, sf_dir))
 
 
 def promo_run_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -46,7 +66,7 @@ def promo_run_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def promo_run_markers_cross_series(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Run markers where series ends see the neighbouring product's rows."""
-    final = _final(spark, sf_dir).drop("window_frame", "window_start", "window_end")
+    final = _final_once(spark, sf_dir)
     return cross_markers_of(final).select(
         "id", "category", "year", "week", "flag", "window_frame", "window_start", "window_end"
     )
@@ -139,7 +159,7 @@ def promo_incremental_units(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def promo_run_efficiency(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per promotion run: promotion units against its summed baseline."""
-    final = _final(spark, sf_dir)
+    final = _final_once(spark, sf_dir)
     return reports.promo_run_efficiency(run_summary_of(final), final)
 
 
@@ -171,7 +191,7 @@ def seasonal_index_by_category(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def run_length_histogram(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Promotion runs by length, with edge and lifted counts."""
-    final = _final(spark, sf_dir)
+    final = _final_once(spark, sf_dir)
     return reports.run_length_histogram(run_summary_of(final), reports.seasonal_lift_factors(final))
 
 
@@ -187,7 +207,7 @@ def baseline_backtest_error(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def peak_season_run_share(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per category: share of long promotion runs that were lifted."""
-    final = _final(spark, sf_dir)
+    final = _final_once(spark, sf_dir)
     return reports.peak_season_run_share(reports.seasonal_lift_factors(final), final)
 
 
@@ -213,7 +233,7 @@ def regular_units_forecast(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def promo_uplift_model(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Model-predicted promotion units and uplift of promotion weeks."""
-    weekly = _weekly(spark, sf_dir)
+    weekly = _weekly_once(spark, sf_dir)
     return models.promo_uplift_model(baseline_from_weekly(weekly), category_week_promo_share(weekly))
 
 

@@ -6,9 +6,8 @@ lost executor only recomputes work since the last stored stage:
 1. padded daily rows (one scan, no shuffle);
 2. weekly rollup (map-side combined aggregate, one shuffle);
 3. every weekly-grain stage as one plan from the stored weekly table: the
-   category-week shares are aggregated from four columns of it, counted, and
-   broadcast only when that count is within the configured bound (a shuffle
-   join otherwise); then one shuffle on ``id`` feeds all product windows;
+   category-week shares are aggregated from four columns of it and joined back;
+   then one shuffle on ``id`` feeds all product windows;
 4. the metrics, labelled, baseline and run stages, which are column prefixes
    of the final table, are written as projections of the stored final table,
    reading only their columns.
@@ -21,8 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from promolift.config import DEFAULT_CONFIG, PipelineConfig
-from promolift.operators.cannibalization import category_week_promo_share
-from promolift.operators.weekly import WEEKLY_COLUMNS, masked_units, pad_ids, weekly_sums
+from promolift.operators.weekly import WEEKLY_COLUMNS, masked_units, pad_ids, weekly_rollup, weekly_sums
 from promolift.plans.promotion import baseline_from_weekly, stage_columns
 from promolift.sinks.store import store_and_reload, write_stage
 
@@ -36,10 +34,7 @@ def weekly_stages(
     config: PipelineConfig = DEFAULT_CONFIG,
 ) -> DataFrame:
     """Store metrics through final stages from a stored weekly table."""
-    shares = category_week_promo_share(weekly)
-    small = shares.count() <= config.broadcast_max_rows
-    final = baseline_from_weekly(weekly, config, shares, broadcast_shares=small)
-    final = store_and_reload(spark, final, f"{workdir}/final")
+    final = store_and_reload(spark, baseline_from_weekly(weekly, config), f"{workdir}/final")
     cols = stage_columns(config.neighbors)
     for stage in ("metrics", "labelled", "baseline", "runs"):
         write_stage(final.select(*cols[stage]), f"{workdir}/{stage}")
@@ -56,3 +51,8 @@ def run_promotion_baseline(
     padded = store_and_reload(spark, pad_ids(daily, config), f"{workdir}/daily_padded")
     weekly = store_and_reload(spark, masked_units(weekly_sums(padded)), f"{workdir}/weekly")
     return weekly_stages(spark, weekly.select(*WEEKLY_COLUMNS), workdir, config)
+
+
+def weekly_once(spark: SparkSession, daily: DataFrame, workdir: str, config: PipelineConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The weekly rollup, stored, so that labels and shares both read it and not the daily rows."""
+    return store_and_reload(spark, weekly_rollup(daily, config), f"{workdir}/weekly")

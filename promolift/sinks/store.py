@@ -102,6 +102,35 @@ def committed_tags(spark: SparkSession, target: str) -> list[str]:
     return [v.split(".", 1)[1] for v in committed_versions(spark, target) if "." in v]
 
 
+def stored_parts(spark: SparkSession, target: str) -> list[str]:
+    """Names of the parts of a table that is stored as one stage for each load."""
+    p, fs = _fs(spark, target)
+    return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()) if fs.exists(p) else []
+
+
+def read_parts(spark: SparkSession, target: str, parts: list[str]) -> DataFrame | None:
+    """The newest complete version of each part, or None when nothing is stored."""
+    newest = [(part, committed_versions(spark, f"{target}/{part}")) for part in parts]
+    paths = [f"{target}/{part}/{versions[-1]}" for part, versions in newest if versions]
+    return spark.read.parquet(*paths) if paths else None
+
+
+def read_newest_rows(spark: SparkSession, target: str, keys: list[str]) -> DataFrame | None:
+    """Rows of all versions of a stage, for each key only those of the newest version that has it.
+
+    A version then needs to hold only the keys that changed.
+    """
+    versions = committed_versions(spark, target)
+    if not versions:
+        return None
+    rows = spark.read.parquet(*[f"{target}/{v}" for v in versions])
+    columns = rows.columns
+    named = rows.withColumn("_version", F.regexp_extract("_metadata.file_path", f"/({VERSION_PREFIX}[^/]+)/", 1))
+    newest = named.groupBy(*[F.col(k).alias(f"_key_{k}") for k in keys]).agg(F.max("_version").alias("_newest"))
+    on = [named[k].eqNullSafe(newest[f"_key_{k}"]) for k in keys]
+    return named.join(newest, [*on, named["_version"] == newest["_newest"]], "left_semi").select(*columns)
+
+
 def read_stage_or(spark: SparkSession, target: str, empty: DataFrame) -> DataFrame:
     """The newest committed version, or ``empty`` when nothing is stored yet."""
     if committed_versions(spark, target):

@@ -1,43 +1,41 @@
 """Exact repeated daily rows dropped from a stream before aggregation.
 
-Repeats are identical in every column, ``loaded_at`` included, so Spark's
-streaming ``dropDuplicates`` keyed on all columns with a watermark on
-``loaded_at`` removes them while keeping state only for rows within the
-watermark delay.  Rows land in ``loaded_at`` order; the delay bounds how far
-out of order a delivery may be.  The Parquet file sink commits each batch in
-its metadata log, so readers see every row exactly once across restarts.
+Repeats are identical in every column, ``loaded_at`` included, so a row can
+only repeat one that was loaded at the same instant.  Each batch is compared with the
+stored rows of its own span of ``loaded_at``, which the Parquet scan finds by its
+statistics.  No watermark is involved: rows that arrive out of order, however
+late, are kept.  A batch is stored as a version of its own, and a replayed
+batch finds its version in place.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from promolift.sinks.store import committed_tags, committed_versions, write_tagged
 from promolift.sources.tables import DAILY_SALES_COLUMNS
+from promolift.streaming.batches import start_batches
 
 
-def start_dedup_daily(
-    stream: DataFrame,
-    target: str,
-    checkpoint: str,
-    delay: str = "7 days",
-    available_now: bool = True,
-    interval: str = "1 minute",
-) -> StreamingQuery:
-    """Append the stream's rows, each distinct row once, to the Parquet folder ``target``."""
-    deduped = stream.select(*DAILY_SALES_COLUMNS).withWatermark("loaded_at", delay).dropDuplicates(
-        DAILY_SALES_COLUMNS
-    )
-    writer = (
-        deduped.writeStream.format("parquet")
-        .outputMode("append")
-        .option("path", target)
-        .option("checkpointLocation", checkpoint)
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
-    return writer.start()
+def start_dedup_daily(stream: DataFrame, target: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Append the stream's rows, each distinct row once, to the stored table ``target``."""
+
+    def apply(batch: DataFrame, tag: str) -> None:
+        spark = batch.sparkSession
+        if tag in committed_tags(spark, target):
+            return
+        new = batch.distinct()
+        if committed_versions(spark, target):
+            first, last = batch.agg(F.min("loaded_at"), F.max("loaded_at")).first()
+            loaded = F.col("loaded_at")
+            new = new.subtract(read_deduped(spark, target).where(loaded.isNull() | loaded.between(first, last)))
+        write_tagged(new.sortWithinPartitions("loaded_at"), target, tag)
+
+    return start_batches(stream.select(*DAILY_SALES_COLUMNS), apply, checkpoint, available_now)
 
 
 def read_deduped(spark: SparkSession, target: str) -> DataFrame:
-    """The rows committed by the dedup stream (read through the sink's metadata log)."""
-    return spark.read.parquet(target).select(*DAILY_SALES_COLUMNS)
+    """The rows stored by the dedup stream."""
+    return spark.read.parquet(*[f"{target}/{v}" for v in committed_versions(spark, target)]).select(*DAILY_SALES_COLUMNS)

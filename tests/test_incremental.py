@@ -9,9 +9,18 @@ from pyspark.sql import functions as F
 
 from promolift.operators.merge import add_counts, latest_version, upsert
 from promolift.operators.weekly import WEEK_KEYS, WEEKLY_COLUMNS, weekly_rollup
-from promolift.plans.incremental import incremental_run, merge_weekly_corrections, weekly_from_sums
+from promolift.plans.incremental import (
+    incremental_run,
+    live_parts,
+    merge_daily_load,
+    merge_weekly_corrections,
+    stored_final,
+    stored_sums,
+    sum_earlier_parts,
+    weekly_from_sums,
+)
 from promolift.plans.promotion import RESULT_COLUMNS, promotion_baseline
-from promolift.sinks.store import committed_tags, publish_by_year, read_stage
+from promolift.sinks.store import committed_versions, publish_by_year, stored_parts
 from promolift.streaming.rollup import too_late
 
 DAILY_LOADED_SCHEMA = (
@@ -94,20 +103,38 @@ def test_weekly_corrections_stored_and_rerun(spark, scratch):
 
 
 def test_incremental_loads_equal_batch(spark, scratch):
-    daily = spark.createDataFrame(random_daily(), DAILY_LOADED_SCHEMA)
+    rows = random_daily()
+    daily = spark.createDataFrame(rows, DAILY_LOADED_SCHEMA)
     workdir = f"{scratch}/{uuid.uuid4().hex}"
-    incremental_run(spark, daily, workdir, "2018-12-01 00:00:00", refresh=True)
     sums_target, final_target = f"{workdir}/weekly_sums", f"{workdir}/final"
-    periods = committed_tags(spark, sums_target)
-    assert periods[0] == "before-20181201" and len(periods) > 3
-    weekly = weekly_from_sums(read_stage(spark, sums_target)).select(*WEEKLY_COLUMNS)
+    # The first run comes in the middle of a month; the rest of it must not be lost.
+    early = daily.where("loaded_at < '2019-02-10'")
+    incremental_run(spark, early, workdir, "2019-01-01 00:00:00", refresh=True)
+    assert rows_of(stored_final(spark, final_target).select(*RESULT_COLUMNS)) == rows_of(promotion_baseline(early).select(*RESULT_COLUMNS))
+    incremental_run(spark, daily, workdir, "2019-01-01 00:00:00", refresh=True)
+    assert stored_parts(spark, sums_target)[0] == "before-20190101"
+    weekly = weekly_from_sums(stored_sums(spark, sums_target)).select(*WEEKLY_COLUMNS)
     assert rows_of(weekly) == rows_of(weekly_rollup(daily))
-    final = read_stage(spark, final_target).select(*RESULT_COLUMNS)
+    final = stored_final(spark, final_target).select(*RESULT_COLUMNS)
     assert rows_of(final) == rows_of(promotion_baseline(daily).select(*RESULT_COLUMNS))
-    # A rerun finds every period in the ledger and writes nothing.
-    incremental_run(spark, daily, workdir, "2018-12-01 00:00:00", refresh=True)
-    assert committed_tags(spark, sums_target) == periods
-    assert committed_tags(spark, final_target) == periods
+    # A rerun finds nothing changed and writes nothing.
+    before = committed_versions(spark, final_target)
+    incremental_run(spark, daily, workdir, "2019-01-01 00:00:00", refresh=True)
+    assert committed_versions(spark, final_target) == before
+    assert all(len(committed_versions(spark, f"{sums_target}/{p}")) <= 2 for p in stored_parts(spark, sums_target))
+
+
+def test_batches_are_summed_without_changing_the_table(spark, scratch):
+    target = f"{scratch}/{uuid.uuid4().hex}"
+    rows = random_daily(n=60)
+    for i in range(6):
+        sum_earlier_parts(spark, target, f"b-{i}", most=2)
+        batch = spark.createDataFrame(rows[10 * i : 10 * i + 10], DAILY_LOADED_SCHEMA)
+        merge_daily_load(spark, batch, target, f"b-{i}", "batch")
+        merge_daily_load(spark, batch, target, f"b-{i}", "batch")  # a replay
+    assert len(live_parts(spark, target)) < 6
+    want = weekly_rollup(spark.createDataFrame(rows[:60], DAILY_LOADED_SCHEMA))
+    assert rows_of(weekly_from_sums(stored_sums(spark, target)).select(*WEEKLY_COLUMNS)) == rows_of(want)
 
 
 def test_publish_by_year_replaces_only_published_years(spark, scratch):
