@@ -7,9 +7,9 @@ plain ``transform``.  Only the columns that a model needs are checkpointed to
 the session's shared checkpoint folder, so fitting and scoring read them once.
 
 * ``regular_units_forecast`` learns log regular units of clean weeks from the
-  product's typical level (mean log units over its other clean weeks), its
-  category's level and season (sine and cosine of the ISO week), and predicts
-  the regular units a promotion week would have sold.
+  product's typical level (mean log units over its other clean weeks) and season
+  (sine and cosine of the ISO week), and predicts the regular units a
+  promotion week would have sold.
 * ``promo_uplift_model`` learns the log ratio of promotion units to the
   estimated baseline on promotion weeks from run length, position in the
   run, season and the category's promotion share.
@@ -58,12 +58,11 @@ def regular_units_forecast(final: DataFrame, reg_param: float = 0.01) -> DataFra
     )
     df = df.withColumns({"product_level": _mean_of_others("_label", "id"), "_category_level": _mean_of_others("_label", "category")})
     # A product without another clean week is taken to sell as its category does.
-    df = df.withColumn("category_level", F.coalesce("_category_level", "product_level"))
-    df = df.withColumn("product_level", F.coalesce("product_level", "category_level"))
+    df = df.withColumn("product_level", F.coalesce("product_level", "_category_level"))
     # One materialization feeds both the fit and the scoring.
     df = _season(df.where(F.col("product_level").isNotNull())).checkpoint()
     train = df.where(F.col("_label").isNotNull())
-    model = _fitted(train, ["product_level", "category_level", "season_sin", "season_cos"], reg_param)
+    model = _fitted(train, ["product_level", "season_sin", "season_cos"], reg_param)
     scored = model.transform(df.where(F.col("type_2") == "P"))
     return scored.select(
         *KEYS, "promo_units", "estimated_reg_units_2",
