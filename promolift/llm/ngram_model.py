@@ -33,7 +33,8 @@ from promolift.sinks.store import shared_dir
 # Stand before the first and after the last word of every text.
 START, END = np.uint64(0x517CC1B727220A95), np.uint64(0xA0761D6478BD642F)
 
-SCORED_BYTES = 8 << 20
+SCORED_BYTES = 4 << 20
+PAIRS_HELD = 1 << 20  # pairs that a counting task gathers before it sends them on
 
 _PAIRS = {"before": np.uint64, "word": np.uint64, "count": np.int64}
 _WORDS = {"word": np.uint64, "follows": np.int64, "count": np.int64}
@@ -181,15 +182,21 @@ def fit(texts: DataFrame, text: str = "text") -> KneserNey:
     folder = f"{shared_dir(texts.sparkSession)}/language-model-{uuid.uuid4().hex}"
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def gathered() -> pa.RecordBatch:
+            (before, word), (count,) = _summed([np.concatenate([h[i] for h in held]) for i in (0, 1)], [np.concatenate([h[2] for h in held])])
+            held.clear()
+            return to_blocks({"before": before, "word": word, "count": count}, bucket_of(before, buckets))
+
+        held: list[tuple[np.ndarray, ...]] = []
         for batch in batches:
-            before, word, count = [], [], []
             for part in text_slices(batch.column(0)):
-                _, b, w = token_pairs(part)
-                (b, w), (n,) = _summed([b, w], [np.ones(len(b), np.int64)])
-                before.append(b), word.append(w), count.append(n)
-            if before:
-                keys, (n,) = _summed([np.concatenate(before), np.concatenate(word)], [np.concatenate(count)])
-                yield to_blocks({"before": keys[0], "word": keys[1], "count": n}, bucket_of(keys[0], buckets))
+                _, before, word = token_pairs(part)
+                (before, word), (count,) = _summed([before, word], [np.ones(len(before), np.int64)])
+                held.append((before, word, count))
+                if sum(len(h[0]) for h in held) > PAIRS_HELD:
+                    yield gathered()
+        if held:
+            yield gathered()
 
     def count_pairs(table: Table) -> Iterator[pa.RecordBatch]:
         (before, word), (count,) = _summed([table["before"], table["word"]], [table["count"]])

@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 20
 
 # Space, tab, line feed, vertical tab, form feed, carriage return.
 WHITE_SPACE = np.zeros(256, bool)
