@@ -174,9 +174,10 @@ def search(index: DataFrame, block: list[tuple[np.ndarray, list[str]]], slack: i
                 near: list[set] = [set() for _ in range(n)]
                 for i in possible.tolist():
                     passage = terms[i, : lengths[i]]
-                    for start in segment.starts(passage, slack).tolist() if slack else ():
+                    about = segment.starts(passage, slack).tolist()
+                    for start in about:
                         near[np.searchsorted(segment.word_starts, start + slack, side="right") - 1].update(items[i])
-                    for start in segment.starts(passage).tolist():
+                    for start in segment.starts(passage).tolist() if about else ():
                         doc = int(np.searchsorted(segment.word_starts, start, side="right")) - 1
                         first = start - int(segment.word_starts[doc])
                         hits[doc].update(range(first, first + len(passage)))
