@@ -6,6 +6,8 @@ Spark combines map-side and shuffles only the partial rows.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -286,6 +288,95 @@ def peak_season_run_share(factors: DataFrame, final: DataFrame) -> DataFrame:
     )
 
 
+def promo_roi_by_category(efficiency: DataFrame, final: DataFrame) -> DataFrame:
+    """Per category and year of a run's first week: units gained against promotion weeks spent."""
+    first = final.select("id", F.col("id_row_num").alias("first_pos"), "category", "year")
+    runs = join_null_safe(efficiency, first, ["id", "first_pos"], "left")
+    gained = F.col("incremental_total")
+    agg = runs.groupBy("category", "year").agg(
+        F.count(F.lit(1)).alias("runs"),
+        F.sum("run_weeks").alias("promo_weeks"),
+        F.coalesce(F.sum(F.when(gained.isNotNull(), F.col("run_weeks"))), F.lit(0)).alias("measured_weeks"),
+        F.sum(gained).cast(FINAL).alias("incremental_units"),
+    )
+    # Thousandths of a unit per week, rounded once on whole numbers.
+    units, weeks = F.col("incremental_units"), F.col("measured_weeks").cast("decimal(19,0)") * 100_000
+    whole = (F.abs(units).cast("decimal(28,8)") * 100_000_000).cast("decimal(28,0)")
+    rounded = F.call_function("div", whole * 2 + weeks, weeks * 2).cast("decimal(19,0)")
+    sign = F.when(units < 0, F.lit(-1)).otherwise(F.lit(1))
+    return agg.withColumn("units_per_week", F.when(units.isNotNull(), sign * rounded / 1000).cast("decimal(18,3)"))
+
+
+def net_category_promo_effect(final: DataFrame) -> DataFrame:
+    """Per category and week: units promotions gained against units their neighbours lost."""
+    keyed = final.where(F.col("category").isNotNull() & F.col("year").isNotNull() & F.col("week").isNotNull())
+    p, d = F.col("type_2") == "P", F.col("type_2") == "D"
+    gained = _units_less(F.col("promo_units"), F.col("estimated_reg_units_2"))
+    lost = (F.col("estimated_reg_units") - F.col("reg_units")).cast("decimal(28,2)")
+    agg = keyed.groupBy("category", "year", "week").agg(
+        F.count_if(p).alias("p_rows"),
+        F.count_if(d).alias("d_rows"),
+        F.count_if((p & gained.isNull()) | (d & lost.isNull())).alias("unmeasured_rows"),
+        F.coalesce(F.sum(F.when(p, gained)), F.lit(0)).cast(FINAL).alias("gained_units"),
+        F.coalesce(F.sum(F.when(d, lost)), F.lit(0)).cast("decimal(28,2)").alias("lost_units"),
+    )
+    net = (F.col("gained_units").cast("decimal(36,8)") - F.col("lost_units")).cast(FINAL)
+    return agg.where("p_rows > 0").withColumn("net_units", net)
+
+
+def revised_estimates(old: DataFrame, new: DataFrame, late_weeks: DataFrame) -> DataFrame:
+    """Rows of ``old`` whose label or final estimate differs in ``new``.
+
+    ``late_weeks`` holds the product-weeks that have late rows themselves.
+    """
+    columns = lambda df, name: df.select(
+        *KEYS, F.col("type_2").alias(f"{name}_type_2"), F.col("estimated_reg_units_2").alias(f"{name}_estimate")
+    )
+    both = join_null_safe(columns(old, "old"), columns(new, "new"), KEYS, "inner")
+    same = F.col("old_type_2").eqNullSafe(F.col("new_type_2")) & F.col("old_estimate").eqNullSafe(F.col("new_estimate"))
+    own = late_weeks.withColumn("own_rows", F.lit(1))
+    change = (F.col("new_estimate").cast("decimal(37,8)") - F.col("old_estimate").cast("decimal(37,8)")).cast(FINAL)
+    revised = both.where(~same).withColumn("change_units", change)
+    return join_null_safe(revised, own, KEYS, "left").fillna(0, ["own_rows"]).select(
+        *KEYS, "old_type_2", "new_type_2", "old_estimate", "new_estimate", "change_units", "own_rows"
+    )
+
+
+def threshold_errors(estimates: dict[Decimal, DataFrame]) -> DataFrame:
+    """Per threshold: cannibalized weeks, and baseline errors on weeks that all thresholds can be held to."""
+    names = {t: f"estimate_{i}" for i, t in enumerate(estimates)}
+    union = None
+    for t, df in estimates.items():
+        rows = df.select(*KEYS, "type", "type_2", "cat_week_promo_pct", "reg_units", "estimated_reg_units", F.lit(t).cast("decimal(2,1)").alias("threshold"))
+        union = rows if union is None else union.unionByName(rows)
+    least = F.col("cat_week_promo_pct") < F.lit(min(estimates))
+    # One row per weekly row with the estimates of all thresholds side by side.
+    rows = union.groupBy(*KEYS).agg(
+        F.first(F.coalesce((F.col("type") == "R") & least, F.lit(False))).alias("regular"),
+        F.first("reg_units").alias("reg_units"),
+        *(F.max(F.when(F.col("threshold") == t, F.col("estimated_reg_units"))).alias(n) for t, n in names.items()),
+        *(F.max(F.when((F.col("threshold") == t) & (F.col("type_2") == "D"), 1)).alias(f"d_{n}") for t, n in names.items()),
+    )
+    measured = F.col("regular") & F.col("reg_units").isNotNull()
+    for n in names.values():
+        measured = measured & F.col(n).isNotNull()
+    each = F.array(*(
+        F.struct(
+            F.lit(t).cast("decimal(2,1)").alias("threshold"), F.col(f"d_{n}").alias("d"),
+            F.when(measured, F.col(n) - F.col("reg_units")).alias("error"), F.when(measured, F.col("reg_units")).alias("units"),
+        )
+        for t, n in names.items()
+    ))
+    error = F.col("error").cast("double")
+    return rows.select(F.inline(each)).groupBy("threshold").agg(
+        F.count("d").alias("d_rows"),
+        F.count("error").alias("weeks"),
+        F.avg(F.abs(error)).alias("mae"),
+        F.avg(error).alias("bias"),
+        F.when(F.sum("units") > 0, F.sum(F.abs(error)) / F.sum("units")).alias("wape"),
+    )
+
+
 # The 100 product-weeks with the most units, in SQL (DuckDB dialect) over a
 # ``daily_sales`` view; a reference for ``top_unit_weeks``.
 TOP_UNIT_WEEKS_SQL = f"""

@@ -6,8 +6,11 @@ and returns a DataFrame.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession
 
+from promolift.config import PipelineConfig
 from promolift.operators import approx, models, quality, reports
 from promolift.operators.baseline import estimate_baseline
 from promolift.operators.calendar_baseline import calendar_distance_baseline as calendar_baseline_of
@@ -240,3 +243,22 @@ def promo_uplift_model(spark: SparkSession, sf_dir: str) -> DataFrame:
 def calendar_distance_baseline(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Baseline with neighbour distances in calendar weeks."""
     return calendar_baseline_of(_labelled(spark, sf_dir))
+
+
+def promo_roi_by_category(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per category and year: units gained by promotion runs per promotion week."""
+    final = _final_once(spark, sf_dir)
+    return reports.promo_roi_by_category(reports.promo_run_efficiency(run_summary_of(final), final), final)
+
+
+def net_category_promo_effect(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per category and week: did promotions grow the category or only shift its sales?"""
+    return reports.net_category_promo_effect(_final(spark, sf_dir))
+
+
+def cannibalization_threshold_backtest(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Baseline errors under five cannibalization thresholds, on the same clean weeks."""
+    weekly = _weekly_once(spark, sf_dir)
+    thresholds = [Decimal(f"0.{i}") for i in range(1, 6)]
+    labelled = {t: cannibalization_label(weekly, PipelineConfig(cannibalization_threshold=t)) for t in thresholds}
+    return reports.threshold_errors({t: estimate_baseline(df) for t, df in labelled.items()})
