@@ -17,7 +17,12 @@ from pyspark.sql import functions as F
 
 from promolift.llm.packed import stored
 
-BINS = 32
+BIN_BITS = 5
+BINS = 1 << BIN_BITS
+TUPLE = 2
+
+# Low bits of an element that hold its place in the text; longer texts count places anew.
+PLACES = (1 << 24) - 1
 
 _JUMPS = [1 << i for i in range(30, -1, -1)]
 
@@ -27,44 +32,49 @@ def with_fingerprint(df: DataFrame, text: str, fingerprint: str) -> DataFrame:
 
     Equal texts have equal fingerprints.  Null counts as the empty text; texts
     without words share one fingerprint.
+
+    Elements are single numbers, a hash above a place in the text, since Spark sorts
+    arrays of numbers many times faster than arrays of structs.
     """
-    words, pairs, smallest, ordered = (f"{fingerprint}: {step}" for step in ("words", "pairs", "smallest", "ordered"))
+    words, pairs, elements, ordered = (f"{fingerprint}: {step}" for step in ("words", "pairs", "elements", "ordered"))
     column = lambda name: F.col(f"`{name}`")
+    above = lambda x: x.bitwiseAND(F.lit(~PLACES))
+    place = lambda x: x.bitwiseAND(F.lit(PLACES))
+    bin_of = lambda x: F.shiftrightunsigned(x, 64 - BIN_BITS)
 
     def word_pair(i: Column) -> Column:
         pair = F.xxhash64(F.get(column(words), i), F.get(column(words), i + 1))
-        return F.struct(pair.alias("pair"), i.alias("at"))
+        return above(pair).bitwiseOR(i.cast("long").bitwiseAND(F.lit(PLACES)))
 
     def numbered(x: Column, i: Column) -> Column:
-        earlier = lambda at: F.get(column(pairs), at)["pair"] == x["pair"]
+        earlier = lambda at: above(F.get(column(pairs), at)) == above(x)
         # Equal pairs are neighbours in text order: jump back to the first of them.
         first = F.aggregate(
             F.array(*map(F.lit, _JUMPS)), i, lambda at, jump: F.when((at >= jump) & earlier(at - jump), at - jump).otherwise(at)
         )
         repeat = F.when((i > 0) & earlier(i - 1), i - first).otherwise(F.lit(0))
-        element = F.xxhash64(x["pair"], repeat)
-        return F.struct(F.pmod(element, F.lit(BINS)).cast("int").alias("bin"), element.alias("element"), x["at"].alias("at"))
+        return above(F.xxhash64(above(x), repeat)).bitwiseOR(place(x))
 
     def tuple_hash(x: Column, i: Column) -> Column:
         after = F.get(column(ordered), i + 1)
         both = F.xxhash64(x["element"], F.when(after["bin"] == x["bin"], after["element"]))
-        return (F.shiftleft(both, 5).bitwiseOR(x["bin"].cast("long"))).bitwiseAND(F.lit(0x7FFFFFFF)).cast("int")
-
-    def new_bin(x: Column, i: Column, name: str, back: int) -> Column:
-        return (i < back) | (F.get(column(name), i - back)["bin"] != x["bin"])
+        return F.shiftleft(both, BIN_BITS).bitwiseOR(x["bin"]).bitwiseAND(F.lit(0x7FFFFFFF)).cast("int")
 
     kept = [F.col(f"`{c}`") for c in df.columns]
-    at_work = df.withColumn(words, F.filter(F.split(F.coalesce(F.col(text), F.lit("")), r"[ \t-\r]+"), lambda w: w != ""))
+    trimmed = F.btrim(F.coalesce(F.col(text), F.lit("")), F.lit(" \t\n\x0b\f\r"))
+    at_work = df.withColumn(words, F.split(trimmed, r"[ \t-\r]+"))
     last = F.greatest(F.size(column(words)) - 2, F.lit(0))
     at_work = at_work.withColumn(pairs, F.sort_array(F.transform(F.sequence(F.lit(0), last), word_pair)))
-    at_work = at_work.withColumn(smallest, F.sort_array(F.transform(column(pairs), numbered)))
-    in_order = F.transform(
-        F.filter(column(smallest), lambda x, i: new_bin(x, i, smallest, 2)), lambda x: F.struct(x["bin"], x["at"], x["element"])
+    at_work = at_work.withColumn(elements, F.sort_array(F.transform(column(pairs), numbered)))
+    smallest = F.filter(
+        column(elements), lambda x, i: (i < TUPLE) | (bin_of(F.get(column(elements), i - TUPLE)) != bin_of(x))
     )
+    in_order = F.transform(smallest, lambda x: F.struct(bin_of(x).alias("bin"), place(x).alias("at"), above(x).alias("element")))
     at_work = at_work.withColumn(ordered, F.sort_array(in_order))
     # The first element of a bin stands for the bin's tuple.
     tuples = F.transform(
-        column(ordered), lambda x, i: F.when(new_bin(x, i, ordered, 1), tuple_hash(x, i))
+        column(ordered),
+        lambda x, i: F.when((i < 1) | (F.get(column(ordered), i - 1)["bin"] != x["bin"]), tuple_hash(x, i)),
     )
     return at_work.select(*kept, F.filter(tuples, lambda x: x.isNotNull()).alias(fingerprint))
 
