@@ -1,6 +1,6 @@
 """Parameters of the promotion baseline pipeline.
 
-Defaults are the constants of the original analysis: four-character product
+Defaults: four-character product
 codes, a 900-unit high-volume threshold over an eight-week lookback, an
 eight-row moving sum (four rows before, three after), a 20% category
 promotion share that marks a regular week as cannibalized, four neighbours
