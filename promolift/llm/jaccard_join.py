@@ -124,7 +124,8 @@ def block_keys(ids: np.ndarray, sizes: np.ndarray, shingles: np.ndarray) -> Tabl
     owner, number, parity = owner[full], number[full], parity[full]
     key = mix(parity + mix((band[owner].astype(np.uint64) << np.uint64(40)) + number.astype(np.uint64)))
     keys = np.bincount(owner, minlength=len(member))
-    differ = np.minimum(most_different(sizes[member]), _difference(sizes[member], highest))
+    # Partners of a set in its own band may come from the band above; in the band below they are that band's own.
+    differ = np.where(np.arange(len(member)) < len(ids), most_different(sizes[member]), _difference(sizes[member], highest))
     sparse = keys <= differ
     if sparse.any():
         dense = ~sparse[owner]

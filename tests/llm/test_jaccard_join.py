@@ -101,6 +101,15 @@ def test_linked_sets_share_enough_keys():
             assert common >= max(least)
 
 
+def test_a_partner_may_be_larger_than_the_band():
+    values = np.random.default_rng(6).integers(0, 1 << 63, 2000, np.int64).astype(np.uint64)
+    values = values[np.argsort(jaccard_join.mix(values ^ np.uint64(0x1234567)))][::100]  # evenly over all blocks
+    added = np.arange(20) % 5 == 2
+    table = jaccard_join.block_keys(np.array([1, 2]), np.array([16, 20]), np.concatenate([values[~added], values]))
+    x, y = ((table["set"] == i) & (table["band"] == table["band"][0]) for i in (1, 2))
+    assert np.isin(table["key"][x], table["key"][y]).sum() >= max(table["agree"][x | y])
+
+
 def test_repeated_and_missing_keys(spark):
     text = "some words that are long enough to be compared here and there"
     rows = [(5, text), (5, "quite another text with enough words of its own to see"), (None, text), (7, text + " too"), (9, None), (5, text)]
