@@ -5,8 +5,9 @@ one bit of a long sketch, so two sketches differ in at most as many bits as the
 sets differ in shingles.  Sets with similarity 0.8 or more differ in at most a
 ninth of their summed sizes.  In each band of sizes the sketch is cut into more
 blocks than that, so linked sets agree on some blocks exactly (pigeonhole).
+Small sets have too few shingles to fill blocks; each shingle is a block there.
 
-1. Every set sends its non-empty blocks, as hashes, to the blocks' buckets.
+1. Every set sends its blocks, as hashes, to the blocks' buckets.
    Blocks that only one set has can't agree with anything; a set with more of
    those than it may differ in has no partner.  Most documents end here.
 2. The others are joined on their rarest blocks, as many as needed to be sure.
@@ -36,7 +37,9 @@ from promolift.llm.text_arrays import TextSlice, mix, ranges, rolling, split_wor
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 80
 
-# Sizes in a band differ by less than this factor; blocks hold a few shingles each.
+# Smaller sets are one band, joined on single shingles.
+SMALL_SET = 69
+# Sizes in a higher band differ by less than this factor; blocks hold a few shingles each.
 BAND_RATIO = 1.6
 SKETCH_BITS_PER_BLOCK = 1 << 20
 
@@ -91,55 +94,51 @@ def _band(size: np.ndarray) -> np.ndarray:
     return np.searchsorted(_BAND_STARTS, size, side="right") - 1
 
 
-_BAND_STARTS = np.unique([math.ceil(BAND_RATIO**i) for i in range(90)])
+_BAND_STARTS = np.array([1, *(math.ceil(SMALL_SET * BAND_RATIO**i) for i in range(60))])
 
 
 def block_keys(ids: np.ndarray, sizes: np.ndarray, shingles: np.ndarray) -> Table:
-    """Keys of the non-empty sketch blocks of distinct sets, in each band where a partner may be.
+    """Keys of the sketch blocks of distinct sets, in each band where a partner may be.
 
     ``agree`` is how many of a set's keys a partner must share, ``keys`` how many
-    it has.  A set whose shingles fell into too few blocks for the pigeonhole
-    sends its single shingles instead; so would its partner.
+    it has.  Both follow from the band and the size alone.  Empty blocks have keys
+    too: without them, a set whose shingles fell into few blocks could miss a partner.
     """
     band = _band(sizes)
     smallest = -(-sizes * SIMILARITY_PERCENT // 100)
     lower = np.flatnonzero(_band(smallest) < band)
     member = np.append(np.arange(len(ids)), lower)
     band = np.append(band, band[lower] - 1)
+    size, small, highest = sizes[member], band == 0, _BAND_STARTS[band + 1] - 1
+    # Partners of a set in its own band may come from the band above; in the band below they are that band's own.
+    differ = np.where(np.arange(len(member)) < len(ids), most_different(size), _difference(size, highest))
+    differ = np.where(small, size * (100 - SIMILARITY_PERCENT) // 100, differ)
+    keys = np.where(small, size, most_different(highest) * 5 // 4 + 2)
+
     starts = np.cumsum(sizes) - sizes
-    at = np.repeat(np.arange(len(member)), sizes[member])
-    values = shingles[ranges(starts[member], sizes[member])]
-    highest = _BAND_STARTS[band + 1] - 1
-    blocks = (most_different(highest) * 13 // 12 + 2).astype(np.uint64)
+    at = np.repeat(np.arange(len(member)), size)
+    values = shingles[ranges(starts[member], size)]
     position = mix(values ^ np.uint64(0x1234567)) >> np.uint64(32)
-    block = (position * blocks[at] >> np.uint64(32)).astype(np.int64)
-    bit = values & np.uint64(SKETCH_BITS_PER_BLOCK - 1)
-    order = np.argsort(at * (int(blocks.max(initial=1)) + 1) + block, kind="stable")
-    at, block, bit, values = at[order], block[order], bit[order], values[order]
-    new = np.flatnonzero(np.append(True, (at[1:] != at[:-1]) | (block[1:] != block[:-1]))[: len(at)])
+    block = (position * keys[at].astype(np.uint64) >> np.uint64(32)).astype(np.int64)
+    block = np.where(small[at], np.arange(len(at)) - (np.cumsum(size) - size)[at], block)
     # The block's flipped bits as one number: bits flipped twice cancel out, as in the sketch.
-    parity = np.bitwise_xor.reduceat(mix(bit + np.uint64(77)), new) if len(new) else np.zeros(0, np.uint64)
-    owner, number = at[new], block[new]
-    full = parity != 0
-    owner, number, parity = owner[full], number[full], parity[full]
-    key = mix(parity + mix((band[owner].astype(np.uint64) << np.uint64(40)) + number.astype(np.uint64)))
-    keys = np.bincount(owner, minlength=len(member))
-    # Partners of a set in its own band may come from the band above; in the band below they are that band's own.
-    differ = np.where(np.arange(len(member)) < len(ids), most_different(sizes[member]), _difference(sizes[member], highest))
-    sparse = keys <= differ
-    if sparse.any():
-        dense = ~sparse[owner]
-        single = sparse[at]
-        owner = np.append(owner[dense], at[single])
-        key = np.append(key[dense], mix(values[single] + mix(band[at[single]].astype(np.uint64) + np.uint64(991))))
-        keys = np.where(sparse, sizes[member], keys)
-    agree = np.maximum(keys - differ, 1)
+    flips = np.where(small[at], values, mix((values & np.uint64(SKETCH_BITS_PER_BLOCK - 1)) + np.uint64(77)))
+    first = np.cumsum(keys) - keys
+    place = first[at] + block
+    order = np.argsort(place, kind="stable")
+    place, flips = place[order], flips[order]
+    new = np.flatnonzero(np.append(True, place[1:] != place[:-1])[: len(place)])
+    owner = np.repeat(np.arange(len(member)), keys)
+    parity = np.zeros(len(owner), np.uint64)
+    if len(new):
+        parity[place[new]] = np.bitwise_xor.reduceat(flips, new)
+    number = np.where(small[owner], 0, np.arange(len(owner)) - first[owner]).astype(np.uint64)
     return {
-        "key": key,
+        "key": mix(parity + mix((band[owner].astype(np.uint64) << np.uint64(40)) + number)),
         "set": ids[member][owner],
         "band": band[owner].astype(np.uint8),
         "keys": keys[owner].astype(np.int32),
-        "agree": agree[owner].astype(np.int32),
+        "agree": (keys - differ)[owner].astype(np.int32),
     }
 
 

@@ -110,6 +110,40 @@ def test_a_partner_may_be_larger_than_the_band():
     assert np.isin(table["key"][x], table["key"][y]).sum() >= max(table["agree"][x | y])
 
 
+def test_isolated_pairs_of_every_size_are_linked(spark):
+    rng = random.Random(5)
+    rows, want = [], {}
+    # Shingles of the shorter text, and of the longer one that begins with it.
+    for a, b in ((4, 5), (8, 10), (16, 20), (26, 28), (26, 32), (55, 68), (60, 75), (68, 85), (95, 118), (110, 137), (140, 175)):
+        for _ in range(60):
+            words = [f"{rng.getrandbits(40):x}" for _ in range(b + 4)]
+            for n in (a, b):
+                want[len(rows)] = len(rows) - (n == b)
+                rows.append((len(rows), " ".join(words[: n + 4])))
+    for size in (9, 10, 12, 30):  # the last word differs
+        for _ in range(400):
+            words = [f"{rng.getrandbits(40):x}" for _ in range(size + 4)]
+            for last in ("here", "there"):
+                want[len(rows)] = len(rows) - (last == "there")
+                rows.append((len(rows), " ".join([*words[:-1], last])))
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r.doc_id: r.component_id for r in jaccard_join.linked_documents(df).collect()} == want
+
+
+def test_sets_in_few_blocks_share_keys_with_their_partners():
+    rng = np.random.default_rng(4)
+    values = rng.integers(0, 1 << 63, 1000, np.int64).astype(np.uint64)
+    # The first set leaves three tenths of the blocks empty, the other one has shingles there.
+    low = jaccard_join.mix(values ^ np.uint64(0x1234567)) < np.uint64(7 * (1 << 64) // 10)
+    a = values[low][:100]
+    b = np.append(a[:90], values[~low][:10])
+    table = jaccard_join.block_keys(np.array([1, 2]), np.array([100, 100]), np.concatenate([a, b]))
+    assert len(table["key"])
+    for band in np.unique(table["band"]):
+        x, y = ((table["set"] == i) & (table["band"] == band) for i in (1, 2))
+        assert np.isin(table["key"][x], table["key"][y]).sum() >= max(table["agree"][x | y])
+
+
 def test_repeated_and_missing_keys(spark):
     text = "some words that are long enough to be compared here and there"
     rows = [(5, text), (5, "quite another text with enough words of its own to see"), (None, text), (7, text + " too"), (9, None), (5, text)]
