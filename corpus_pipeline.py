@@ -6,7 +6,7 @@ works on all documents that the stage before kept, and returns a DataFrame.
 result in the shared checkpoint folder, so a lost executor costs part of a
 stage and not the pipeline.
 
-1. ``language``: texts in no known language (null, no letters) go.
+1. ``language``: null texts and texts without letters go; others stay, whatever their language.
 2. ``near_duplicates``: one document of each near-duplicate group stays.
 3. ``decontaminate``: documents that hold a benchmark passage go.
 4. ``redact_secrets``: keys, tokens and passwords are taken out of the texts.
@@ -27,7 +27,7 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose language the network can tell; ``lang`` stays as it came."""
+    """Documents with letters in their text, also in languages that the network never saw; ``lang`` stays as it came."""
     docs = docs.select(*COLUMNS)
     languages, network = language_id.fit_language_model(docs)
     if not languages:  # without labels no language can be rejected, only missing text
