@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from promolift.config import DEFAULT_CONFIG, PipelineConfig
-from promolift.functions.columns import decimal_ratio, units
+from promolift.functions.columns import decimal_ratio, from_scaled, scaled_round_div, series_window, units
 from promolift.functions.types import FINAL
 from promolift.operators.weekly import WEEKLY_ROLLUP_SQL
 
@@ -324,6 +324,48 @@ def net_category_promo_effect(final: DataFrame) -> DataFrame:
     return agg.where("p_rows > 0").withColumn("net_units", net)
 
 
+def promo_run_net_effect(runs: DataFrame, final: DataFrame, weeks_after: int = 4) -> DataFrame:
+    """Per run: units gained, less those taken from other products and those borrowed from later weeks.
+
+    Units that cannibalized products lost in a category-week are shared by the
+    promotions of that week.  The clean weeks up to the next promotion, at most
+    ``weeks_after`` rows on, are held against the regular level before the run:
+    what they lack, customers bought ahead.
+    """
+    following = F.collect_list(F.struct("type_2", "reg_units")).over(series_window().rowsBetween(1, weeks_after))
+    next_p = F.expr("array_position(transform(_after, r -> r.type_2), 'P')")
+    until_p = F.when(next_p > 0, F.slice("_after", 1, (next_p - 1).cast("int"))).otherwise(F.col("_after"))
+    clean = F.filter(until_p, lambda r: (r["type_2"] == "R") & r["reg_units"].isNotNull())
+    p_rows = final.withColumn("_after", following).where(F.col("type_2") == "P").withColumn("_clean", clean)
+
+    shared = net_category_promo_effect(final).select(
+        "category", "year", "week", F.col("p_rows"), (F.col("lost_units") * 100).cast("bigint").alias("_lost_h")
+    )
+    charged = p_rows.join(shared, ["category", "year", "week"], "left")
+    last = F.struct(
+        F.col("pre_wma").cast("decimal(18,2)").alias("level"),
+        F.size("_clean").cast("bigint").alias("weeks"),
+        F.aggregate("_clean", F.lit(0).cast("bigint"), lambda total, r: total + r["reg_units"]).alias("units"),
+    )
+    costs = charged.groupBy("id", (F.coalesce(F.col("b0"), F.lit(0)) + 1).alias("first_pos")).agg(
+        F.coalesce(F.sum(scaled_round_div("_lost_h", "p_rows", 0)), F.lit(0)).cast("bigint").alias("_taken_h"),
+        F.max_by(last, "id_row_num").alias("_last"),
+    )
+    weeks, level = F.col("_last.weeks"), F.col("_last.level")
+    borrowed = F.when(weeks == 0, F.lit(0)).otherwise(level * weeks.cast("decimal(3,0)") - F.col("_last.units"))
+    first = runs.select("id", "first_pos", "first_year", "first_week")
+    gains = join_null_safe(promo_run_efficiency(runs, final), first, ["id", "first_pos"], "left")
+    rows = join_null_safe(gains, costs, ["id", "first_pos"], "left").select(
+        "id", "first_pos", "first_year", "first_week", "run_weeks",
+        F.col("incremental_total").alias("gained_units"),
+        from_scaled("_taken_h", 2, 28).alias("taken_units"),
+        weeks.alias("later_weeks"),
+        borrowed.cast("decimal(28,2)").alias("borrowed_units"),
+    )
+    net = F.col("gained_units").cast("decimal(36,8)") - (F.col("taken_units") + F.col("borrowed_units")).cast("decimal(28,2)")
+    return rows.withColumn("net_units", net.cast(FINAL))
+
+
 def revised_estimates(old: DataFrame, new: DataFrame, late_weeks: DataFrame) -> DataFrame:
     """Rows of ``old`` whose label or final estimate differs in ``new``.
 

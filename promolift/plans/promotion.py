@@ -93,11 +93,14 @@ def baseline_from_weekly(
     shares: DataFrame | None = None,
 ) -> DataFrame:
     """Every stage after the weekly rollup, as one plan; 92 columns in stage order."""
+    return baseline_from_labelled(cannibalization_label(weekly.select(*WEEKLY_COLUMNS), config, shares), config)
+
+
+def baseline_from_labelled(labelled: DataFrame, config: PipelineConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Every stage after the cannibalization label, whoever set ``type_2``."""
     k = config.neighbors
-    weekly = weekly.select(*WEEKLY_COLUMNS)
-    df = cannibalization_label(weekly, config, shares)
     # Pass 1: positions, clean-week counts and the product metrics.
-    df = df.withColumns({**position_columns(), **metric_columns(config)})
+    df = labelled.withColumns({**position_columns(), **metric_columns(config)})
     # Pass 2: neighbours of the latest clean week and the run bounds.
     df = df.withColumns({"_clean_v": clean_struct(), **flag_columns()})
     df = df.withColumns({**neighbor_window_columns(k), **run_window_columns()})

@@ -11,7 +11,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 
 from promolift.config import PipelineConfig
-from promolift.operators import approx, models, quality, reports
+from promolift.operators import approx, models, placebo, quality, reports
 from promolift.operators.baseline import estimate_baseline
 from promolift.operators.calendar_baseline import calendar_distance_baseline as calendar_baseline_of
 from promolift.operators.cannibalization import cannibalization_label, category_week_promo_share
@@ -21,7 +21,7 @@ from promolift.operators.runs import promo_run_summary as run_summary_of
 from promolift.operators.weekly import mixed_type_weeks as mixed_of
 from promolift.operators.weekly import weekly_rollup
 from promolift.operators.weekly import weekly_units_discarded as discarded_of
-from promolift.plans.promotion import baseline_from_weekly
+from promolift.plans.promotion import baseline_from_labelled, baseline_from_weekly
 from promolift.plans.staged import weekly_once
 from promolift.sinks.store import job_dir, store_and_reload
 from promolift.sources import csv_feed
@@ -52,9 +52,9 @@ RUN_COLUMNS = [
 ]
 
 
-def _final_once(spark, sf_dir):
+def _final_once(spark, sf_dir, *more):
     """The final table's run columns, stored for reports that use them more than once."""
-    rows = _final(spark, sf_dir).select(*RUN_COLUMNS)
+    rows = _final(spark, sf_dir).select(*RUN_COLUMNS, *more)
     return store_and_reload(spark, rows, f"{job_dir(spark, 'final_once', sf_dir)}/final")
 
 
@@ -262,3 +262,14 @@ def cannibalization_threshold_backtest(spark: SparkSession, sf_dir: str) -> Data
     thresholds = [Decimal(f"0.{i}") for i in range(1, 6)]
     labelled = {t: cannibalization_label(weekly, PipelineConfig(cannibalization_threshold=t)) for t in thresholds}
     return reports.threshold_errors({t: estimate_baseline(df) for t, df in labelled.items()})
+
+
+def promo_run_net_effect(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per promotion run: what is left of its gain after what other products and later weeks lost."""
+    final = _final_once(spark, sf_dir, "reg_units", "estimated_reg_units", "pre_wma")
+    return reports.promo_run_net_effect(run_summary_of(final), final)
+
+
+def placebo_promotion_backtest(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Final baseline errors on regular weeks that are treated as promotions."""
+    return placebo.placebo_errors(baseline_from_labelled(placebo.placebo_trials(_labelled(spark, sf_dir))))
