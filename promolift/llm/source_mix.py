@@ -214,7 +214,8 @@ def mix_sources(
     numbers = spark.createDataFrame([(s.name, i) for i, s in enumerate(sources)], "_name string, source_number int")
     numbered = sized.join(numbers, sized["source"].eqNullSafe(numbers["_name"])).drop("_name")
     placed = stored(with_starts(numbered), "mix-documents")
-    slots = slot_table(spark, streams, shards, seed).join(packed_blocks(placed, block_words), ["source_number", "block"])
+    # Both sides grow with the documents, though Spark takes the slots for as few as the runs they come from.
+    slots = slot_table(spark, streams, shards, seed).hint("merge").join(packed_blocks(placed, block_words), ["source_number", "block"])
     return Mix(sources, placed, slots)
 
 
