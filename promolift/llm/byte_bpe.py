@@ -143,6 +143,7 @@ class PieceIds:
 
     def __init__(self, ranks: dict[bytes, int]):
         self.merges = Merges(ranks)
+        self.tokens = {rank: token for token, rank in ranks.items()}
         self.known: dict[str, bytes] = {}  # ids as consecutive 32-bit numbers
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
@@ -168,14 +169,23 @@ def split_pieces(text: str) -> list[str]:
 _by_vocabulary: dict[int, PieceIds] = {}
 
 
-def encode(df: DataFrame, ranks: dict[bytes, int], text: str = "text", ids: str = "ids") -> DataFrame:
+def joined_tokens(tokens: dict[int, bytes], ids: np.ndarray) -> bytes:
+    return b"".join(map(tokens.__getitem__, ids.tolist()))
+
+
+def encode(
+    df: DataFrame, ranks: dict[bytes, int], text: str = "text", ids: str = "ids", decoded: str | None = None
+) -> DataFrame:
     """``df`` with its ``text`` column replaced by the token ids ``ids array<int>``.
 
     Null encodes as no ids, as the empty text does.  The text column goes, so
-    that it isn't sent back from the workers; ``ids`` must be a new name.
+    that it isn't sent back from the workers; ``ids`` must be a new name.  With
+    ``decoded``, a column of that name holds the bytes that the ids stand for.
     """
     kept = [c for c in df.columns if c != text]
     schema = df.select(*kept).schema.add(ids, ArrayType(IntegerType()))
+    if decoded:
+        schema = schema.add(decoded, "binary")
     vocabulary = hash(frozenset(ranks.items()))
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -185,7 +195,11 @@ def encode(df: DataFrame, ranks: dict[bytes, int], text: str = "text", ids: str
         for batch in batches:
             for part in text_slices(batch.column(text)):
                 some = batch.slice(part.first, part.rows)
-                yield _with_lists(some, kept, ids, pieces.encode(some.column(text).to_pylist()))
+                rows = pieces.encode(some.column(text).to_pylist())
+                out = _with_lists(some, kept, ids, rows)
+                if decoded:
+                    out = out.append_column(decoded, pa.array([joined_tokens(pieces.tokens, row) for row in rows], pa.binary()))
+                yield out
 
     return df.mapInArrow(encoded, schema)
 
@@ -197,10 +211,8 @@ def decode(df: DataFrame, ranks: dict[bytes, int], ids: str = "ids", decoded: st
     tokens = {rank: token for token, rank in ranks.items()}
 
     def joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        token = tokens.__getitem__
         for batch in batches:
-            column = batch.column(ids)
-            rows = [None if row is None else b"".join(map(token, row)) for row in _lists(column)]
+            rows = [None if row is None else joined_tokens(tokens, row) for row in _lists(batch.column(ids))]
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(c) for c in kept), pa.array(rows, pa.binary())], names=[*kept, decoded]
             )
@@ -214,21 +226,18 @@ def _with_lists(batch: pa.RecordBatch, kept: list[str], name: str, rows: list[np
     return pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), lists], names=[*kept, name])
 
 
-def _lists(column: pa.ListArray) -> Iterator[list[int] | None]:
+def _lists(column: pa.ListArray) -> Iterator[np.ndarray | None]:
     for row in column:
-        yield None if not row.is_valid else row.values.to_numpy(zero_copy_only=False).tolist()
+        yield row.values.to_numpy(zero_copy_only=False) if row.is_valid else None
 
 
 def token_round_trip(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Token counts and digests of the ids and of the decoded bytes of every document."""
     ranks = read_ranks(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
     documents = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
-    encoded = encode(documents, ranks).select(
+    return encode(documents, ranks, decoded="decoded").select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        "ids",
-    )
-    return decode(encoded, ranks).select(
-        "doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256")
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
