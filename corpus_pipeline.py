@@ -6,7 +6,7 @@ works on all documents that the stage before kept, and returns a DataFrame.
 result in the shared checkpoint folder, so a lost executor costs part of a
 stage and not the pipeline.
 
-1. ``language``: null texts and texts without letters go; others stay, whatever their language.
+1. ``language``: null texts, texts without letters and texts that could be in any language go.
 2. ``near_duplicates``: one document of each near-duplicate group stays.
 3. ``decontaminate``: documents that hold a benchmark passage go.
 4. ``redact_secrets``: keys, tokens and passwords are taken out of the texts.
@@ -25,15 +25,22 @@ from promolift.llm.packed import stored
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
+# A text goes if its likeliest language is hardly likelier than a blind guess.
+LEAST_OVER_GUESS = 1.1
+
 
 def language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents with letters in their text, also in languages that the network never saw; ``lang`` stays as it came."""
+    """Documents whose text the network finds to be in some language; ``lang`` stays as it came.
+
+    Texts in a language that it never saw resemble one that it knows, and stay.
+    """
     docs = docs.select(*COLUMNS)
     languages, network = language_id.fit_language_model(docs)
     if not languages:  # without labels no language can be rejected, only missing text
         return docs.where(F.col("text").rlike(r"\p{L}"))
     named = language_id.identify(docs, languages, network, keep_text=True)
-    return named.where(F.col("lang_pred") != language_id.UNDETERMINED).select(*COLUMNS)
+    least = LEAST_OVER_GUESS / len(languages) if len(languages) > 1 else 0
+    return named.where((F.col("lang_pred") != language_id.UNDETERMINED) & (F.col("score") >= least)).select(*COLUMNS)
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,9 +70,8 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, with those whose ids don't decode to the text marked."""
     ranks = byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], byte_bpe.VOCABULARY_FILE))
     digest = F.sha2(F.coalesce("text", F.lit("")), 256)
-    encoded = byte_bpe.encode(docs.select("doc_id", "source", digest.alias("digest"), "text"), ranks)
-    decoded = byte_bpe.decode(encoded.withColumn("input_ids", F.col("ids")), ranks)
-    return decoded.select(
+    encoded = byte_bpe.encode(docs.select("doc_id", "source", digest.alias("digest"), "text"), ranks, ids="input_ids", decoded="decoded")
+    return encoded.select(
         "doc_id", "source", "input_ids", F.size("input_ids").alias("n_tokens"),
         (F.sha2("decoded", 256) == F.col("digest")).alias("round_trip"),
     )
