@@ -129,6 +129,12 @@ RESULT_COLUMNS = [
     "estimated_reg_units_2",
 ]
 
+# The result without what depends on every product of a category-week.
+BASELINE_COLUMNS = [
+    "id", "category", "year", "week", "type", "promo_units", "reg_units", "type_2", "estimated_reg_units",
+    "window_size", "up_degree_2", "promo_weight", "estimated_reg_units_2",
+]
+
 
 def select_result(final: DataFrame, columns: list[str] | None = None) -> DataFrame:
     return final.select(*(columns or RESULT_COLUMNS))

@@ -22,17 +22,14 @@ from pyspark.sql import functions as F
 
 from promolift.config import DEFAULT_CONFIG, PipelineConfig
 from promolift.functions.columns import pad_product_id
-from promolift.operators.cannibalization import CATEGORY_WEEK, at_least_share, category_week_promo_share
+from promolift.operators.cannibalization import category_week_promo_share
 from promolift.operators.merge import add_counts, key_set, matches
 from promolift.operators.weekly import WEEK_KEYS, WEEKLY_COLUMNS, masked_units
-from promolift.plans.promotion import baseline_from_weekly
+from promolift.plans.incremental import relabelled_products
+from promolift.plans.promotion import BASELINE_COLUMNS, baseline_from_weekly
 from promolift.sinks.store import committed_tags, committed_versions, read_newest_rows, write_tagged
 
 MEASURES = ["rows", "p_count", "r_count", "promo_present", "promo_sum", "reg_present", "reg_sum"]
-STORED_COLUMNS = [
-    *WEEK_KEYS, "type", "promo_units", "reg_units", "type_2", "estimated_reg_units", "window_size", "up_degree_2",
-    "promo_weight", "estimated_reg_units_2",
-]
 
 
 def file_sums(daily: DataFrame, config: PipelineConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -61,14 +58,6 @@ def weekly_left(parts: DataFrame) -> DataFrame:
     })).select(*WEEKLY_COLUMNS)
 
 
-def relabelled_products(weekly: DataFrame, before: DataFrame, after: DataFrame, config: PipelineConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Ids with a regular week whose category crossed the threshold between two tables of shares."""
-    crowded = lambda df: at_least_share(df["category_p_count"], df["category_all_count"], config.cannibalization_threshold)
-    label = lambda df, name: df.select(*CATEGORY_WEEK, crowded(df).alias(name))
-    crossed = label(before, "_was").join(label(after, "_is"), CATEGORY_WEEK).where("_was <> _is")
-    return weekly.where("type = 'R'").join(crossed, CATEGORY_WEEK, "left_semi").select("id")
-
-
 def refresh(spark: SparkSession, workdir: str, config: PipelineConfig = DEFAULT_CONFIG) -> None:
     """Bring the final table up to date with every part of the ledger that it lacks."""
     ledger, final = f"{workdir}/ledger", f"{workdir}/final"
@@ -78,14 +67,14 @@ def refresh(spark: SparkSession, workdir: str, config: PipelineConfig = DEFAULT_
             continue
         weekly = weekly_left(_parts(spark, ledger, tags[: at + 1]))
         if at == 0:
-            write_tagged(baseline_from_weekly(weekly, config).select(*STORED_COLUMNS), final, tag)
+            write_tagged(baseline_from_weekly(weekly, config).select(*BASELINE_COLUMNS), final, tag)
             continue
         shares = category_week_promo_share(weekly)
-        earlier = category_week_promo_share(weekly_left(_parts(spark, ledger, tags[:at])))
-        touched = _parts(spark, ledger, [tag]).select("id")
-        affected = key_set(touched.unionByName(relabelled_products(weekly, earlier, shares, config)), ["id"])
+        touched = _parts(spark, ledger, [tag]).select(*WEEK_KEYS)
+        relabelled = relabelled_products(stored_baseline(spark, workdir), shares, touched, config)
+        affected = key_set(touched.select("id").unionByName(relabelled), ["id"])
         series = weekly.join(affected, matches(weekly, affected, ["id"]), "left_semi")
-        rows = baseline_from_weekly(series, config, shares).select(*STORED_COLUMNS)
+        rows = baseline_from_weekly(series, config, shares).select(*BASELINE_COLUMNS)
         # A product without any rows left is stored without a label, which hides its older rows.
         gone = affected.join(weekly, matches(weekly, affected, ["id"]), "left_anti").select(F.col("_key_id").alias("id"))
         write_tagged(rows.unionByName(gone, allowMissingColumns=True), final, tag)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from promolift.operators.placebo import placebo_trials
 from promolift.plans import corrections, jobs, report_jobs, withdrawals
-from promolift.plans.promotion import baseline_from_labelled, promotion_baseline
+from promolift.plans.promotion import BASELINE_COLUMNS, baseline_from_labelled, promotion_baseline
 from tests.test_incremental import DAILY_LOADED_SCHEMA, rows_of, ts
 
 CENT = Decimal("0.01")
@@ -38,7 +38,7 @@ def test_withdrawn_files_leave_nothing_behind(spark, tmp_path):
     daily = spark.createDataFrame(rows, DAILY_LOADED_SCHEMA)
     daily.write.parquet(f"{tmp_path}/daily_sales.parquet")
     kept = daily.where(~F.col("source_file").contains(corrections.WITHDRAWN_FILES))
-    want = rows_of(promotion_baseline(kept).select(*corrections.FEED_RESULT))
+    want = rows_of(promotion_baseline(kept).select(*BASELINE_COLUMNS))
     for _ in range(2):  # the second run finds everything withdrawn
         assert rows_of(corrections.withdraw_delivery_files(spark, str(tmp_path))) == want
     assert not any(r[0] == "0077" for r in want)
@@ -58,7 +58,7 @@ def test_cleaned_history_keeps_products_whole(spark, tmp_path):
     rows += [row(2, "C", 1), row(2, "C", 2), row(2, "A", 2, "p"), row(None, "A", 1), row(3, "", 1)]
     spark.createDataFrame(rows, DAILY_LOADED_SCHEMA).write.parquet(f"{tmp_path}/daily_sales.parquet")
     got = corrections.cleaned_history_baseline(spark, str(tmp_path))
-    assert got.columns == [*corrections.FEED_RESULT, "moved_rows"]
+    assert got.columns == [*BASELINE_COLUMNS, "moved_rows"]
     weeks = {(r.id, r.week): (r.category, r.type, r.reg_units, r.moved_rows) for r in got.collect()}
     # Product 1 has two rows in B and one in A in its last week; the repeated row counts once.
     assert weeks == {("0001", w): ("B", "R", 5, 1) for w in range(1, 9)} | {

@@ -12,7 +12,7 @@ from promolift.operators.reports import net_category_promo_effect, promo_roi_by_
 from promolift.operators.weekly import WEEK_KEYS, weekly_rollup
 from promolift.plans import corrections, report_jobs
 from promolift.plans.incremental import FEED_COLUMNS
-from promolift.plans.promotion import baseline_from_weekly
+from promolift.plans.promotion import BASELINE_COLUMNS, baseline_from_weekly
 from tests.test_golden import golden_daily
 from tests.test_incremental import DAILY_LOADED_SCHEMA, FEED_SCHEMA, random_daily, rows_of, ts
 
@@ -56,7 +56,7 @@ def test_weekly_feed_refresh_equals_whole_run(spark, tmp_path):
     feed = spark.createDataFrame(rows, FEED_SCHEMA)
     feed.write.parquet(f"{tmp_path}/weekly_sales.parquet")
     current = latest_version(WEEK_KEYS, "loaded_at", FEED_COLUMNS)(feed)
-    want = baseline_from_weekly(current).select(*corrections.FEED_RESULT)
+    want = baseline_from_weekly(current).select(*BASELINE_COLUMNS)
     assert rows_of(corrections.weekly_feed_incremental_refresh(spark, str(tmp_path))) == rows_of(want)
 
 

@@ -19,7 +19,7 @@ from promolift.plans.incremental import (
     sum_earlier_parts,
     weekly_from_sums,
 )
-from promolift.plans.promotion import RESULT_COLUMNS, promotion_baseline
+from promolift.plans.promotion import BASELINE_COLUMNS, RESULT_COLUMNS, promotion_baseline
 from promolift.sinks.store import committed_versions, publish_by_year, stored_parts
 from promolift.streaming.rollup import too_late
 
@@ -124,6 +124,22 @@ def test_incremental_loads_equal_batch(spark, scratch):
     assert all(len(committed_versions(spark, f"{sums_target}/{p}")) <= 2 for p in stored_parts(spark, sums_target))
 
 
+def test_only_products_with_changed_weeks_or_labels_are_refreshed(spark, scratch):
+    row = lambda id, week, kind, at: (id, "A", "2018-01-01", kind, 30 * (kind == "P"), 10 * (kind == "R"), 2018, week, at, "f")
+    rows = [row(id, week, "R", ts(2018, 6, 1)) for id in range(1, 11) for week in range(1, 13)]
+    # One promotion among ten products leaves the others' week as it was, a second one doesn't.
+    rows += [row(1, 5, "P", ts(2019, 1, 5))] * 2 + [row(2, 5, "P", ts(2019, 2, 5))] * 2
+    daily, workdir = spark.createDataFrame(rows, DAILY_LOADED_SCHEMA), f"{scratch}/{uuid.uuid4().hex}"
+    incremental_run(spark, daily, workdir, "2019-01-01 00:00:00", columns=BASELINE_COLUMNS)
+    products = [
+        {r.id for r in spark.read.parquet(f"{workdir}/final/{v}").select("id").distinct().collect()}
+        for v in committed_versions(spark, f"{workdir}/final")
+    ]
+    assert [len(p) for p in products] == [10, 1, 9] and products[1] == {"0001"}
+    want = promotion_baseline(daily).select(*BASELINE_COLUMNS)
+    assert rows_of(stored_final(spark, f"{workdir}/final")) == rows_of(want)
+
+
 def test_batches_are_summed_without_changing_the_table(spark, scratch):
     target = f"{scratch}/{uuid.uuid4().hex}"
     rows = random_daily(n=60)
