@@ -8,13 +8,12 @@ starts, and each further word (rarest first) leaves those starts at which it
 stands at its own offset.  Most passages end at a word that a segment lacks.
 With a slack, words may stand that many places off, which finds edited copies.
 
-Test items are taken in blocks of bounded size and each block is searched in
-all segments, so neither side has to fit anywhere as a whole.
+Test items are packed into blocks of bounded size, and tasks search each block
+in each segment, so neither side has to fit anywhere as a whole.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,15 +22,16 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from promolift.llm.packed import stored
 from promolift.llm.text_arrays import split_words, text_slices
 from promolift.llm.toxicity import NOT_WORD
-from promolift.sinks.store import shared_dir, store_and_reload
 
 PASSAGE_WORDS = 10
 NEAR_SLACK = 2
-ITEMS_PER_BLOCK = 20_000
+ITEMS_PER_BLOCK = 2_000
 SEGMENT_BYTES = 4 << 20
 
+ITEM_BLOCK = "item_ids array<string>, words binary, item_starts binary"
 SEGMENT = "doc_ids array<long>, word_starts binary, terms binary, term_starts binary, positions binary"
 
 
@@ -124,77 +124,95 @@ def passages(item_hashes: np.ndarray) -> list[np.ndarray]:
     return [item_hashes[i : i + PASSAGE_WORDS] for i in range(max(1, n - PASSAGE_WORDS + 1))] if n else []
 
 
-def _item_blocks(items: DataFrame, key: str, text: str) -> Iterator[tuple[np.ndarray, list]]:
-    """Distinct passages and the items they come from, for blocks of items of bounded size."""
-    rows = items.select(F.col(key).cast("string"), text).where(F.col(text).isNotNull()).toLocalIterator()
-    block: list = []
-    for row in rows:
-        block.append(row)
-        if len(block) == ITEMS_PER_BLOCK:
-            yield _prepared(block)
-            block = []
-    if block:
-        yield _prepared(block)
+def packed_items(items: DataFrame, key: str = "item_id", text: str = "text") -> DataFrame:
+    """Word hashes of the items in blocks of at most ``ITEMS_PER_BLOCK``; an empty block comes with every table."""
+
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first in range(0, batch.num_rows, ITEMS_PER_BLOCK):
+                some = batch.slice(first, ITEMS_PER_BLOCK)
+                for part in text_slices(some.column(1)):
+                    words = split_words(part, NOT_WORD, lower=True)
+                    row = {
+                        "item_ids": some.column(0).slice(part.first, part.rows).to_pylist(),
+                        "words": words.hashes.tobytes(), "item_starts": words.rows.astype(np.int64).tobytes(),
+                    }
+                    yield pa.RecordBatch.from_pylist([row], pa.schema(_ARROW_ITEMS))
+
+    named = items.select(F.coalesce(F.col(key).cast("string"), F.lit("")), text).where(F.col(text).isNotNull())
+    nothing = items.sparkSession.createDataFrame([([], b"", np.zeros(1, np.int64).tobytes())], ITEM_BLOCK)
+    return named.mapInArrow(packed, ITEM_BLOCK).unionByName(nothing)
 
 
-def _prepared(block: list) -> list[tuple[np.ndarray, list[str]]]:
-    by_passage: dict[bytes, set] = {}
-    for part in text_slices(pa.array([r[1] for r in block], pa.string())):
-        words = split_words(part, NOT_WORD, lower=True)
-        for i, (a, b) in enumerate(zip(words.rows[:-1], words.rows[1:])):
-            for passage in passages(words.hashes[a:b]):
-                by_passage.setdefault(passage.tobytes(), set()).add(block[part.first + i][0] or "")
-    return [(np.frombuffer(k, np.uint64), sorted(v)) for k, v in by_passage.items()]
+_ARROW_ITEMS = [("item_ids", pa.list_(pa.string())), ("words", pa.binary()), ("item_starts", pa.binary())]
 
 
-def search(index: DataFrame, block: list[tuple[np.ndarray, list[str]]], slack: int = 0) -> DataFrame:
-    """For every indexed document the words covered by passages of ``block`` and their items.
+class ItemPassages:
+    """The distinct passages of a block of items, padded to equal length, and the items they come from."""
+
+    def __init__(self, row: dict):
+        words, starts = np.frombuffer(row["words"], np.uint64), np.frombuffer(row["item_starts"], np.int64).tolist()
+        items: dict[bytes, set] = {}
+        for item, a, b in zip(row["item_ids"], starts, starts[1:]):
+            for passage in passages(words[a:b]):
+                items.setdefault(passage.tobytes(), set()).add(item)
+        self.items = list(items.values())
+        self.lengths = np.array([len(passage) // 8 for passage in items], int)
+        self.hashes = np.zeros((len(items), PASSAGE_WORDS), np.uint64)
+        for i, passage in enumerate(items):
+            self.hashes[i, : self.lengths[i]] = np.frombuffer(passage, np.uint64)
+        self.beyond = np.arange(PASSAGE_WORDS) >= self.lengths[:, None]
+
+
+def search(index: DataFrame, items: DataFrame, slack: int = 0) -> DataFrame:
+    """For every indexed document and block of items the words covered by passages and their items.
 
     ``hits`` lists the covered word numbers; ``near_items`` has items of which a
-    passage stands with its words up to ``slack`` places off.
+    passage stands with its words up to ``slack`` places off.  A document is named
+    by its ``segment`` and ``row`` there.
     """
-    lengths = np.array([len(p) for p, _ in block], int)
-    width = int(lengths.max(initial=1))
-    hashes = np.zeros((len(block), width), np.uint64)
-    for i, (passage, _) in enumerate(block):
-        hashes[i, : len(passage)] = passage
-    items = [names for _, names in block]
-    schema = "doc_id long, n_words long, hits array<int>, items array<string>, near_items array<string>"
+    schema = "segment long, row int, doc_id long, n_words long, hits array<int>, items array<string>, near_items array<string>"
 
     def searched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        beyond = np.arange(width) >= lengths[:, None]
+        key, block = None, None
         for batch in batches:
-            for row in batch.to_pylist():
+            for number in range(batch.num_rows):
+                (row,) = batch.slice(number, 1).to_pylist()
+                if block is None or key != (row["item_ids"], row["words"]):
+                    key, block = (row["item_ids"], row["words"]), ItemPassages(row)
                 segment = Segment(row)
                 n = len(segment.doc_ids)
-                terms = segment.find(hashes.ravel()).reshape(hashes.shape)
-                possible = np.flatnonzero(((terms >= 0) | beyond).all(axis=1))
+                terms = segment.find(block.hashes.ravel()).reshape(block.hashes.shape)
+                possible = np.flatnonzero(((terms >= 0) | block.beyond).all(axis=1))
                 hits: list[set] = [set() for _ in range(n)]
                 exact: list[set] = [set() for _ in range(n)]
                 near: list[set] = [set() for _ in range(n)]
                 for i in possible.tolist():
-                    passage = terms[i, : lengths[i]]
+                    passage = terms[i, : block.lengths[i]]
                     about = segment.starts(passage, slack).tolist()
                     for start in about:
-                        near[np.searchsorted(segment.word_starts, start + slack, side="right") - 1].update(items[i])
+                        near[np.searchsorted(segment.word_starts, start + slack, side="right") - 1].update(block.items[i])
                     for start in segment.starts(passage).tolist() if about else ():
                         doc = int(np.searchsorted(segment.word_starts, start, side="right")) - 1
                         first = start - int(segment.word_starts[doc])
                         hits[doc].update(range(first, first + len(passage)))
-                        exact[doc].update(items[i])
+                        exact[doc].update(block.items[i])
                 gap = PASSAGE_WORDS + NEAR_SLACK
                 yield pa.RecordBatch.from_arrays(
                     [
+                        pa.array(np.full(n, row["segment"])),
+                        pa.array(np.arange(n, dtype=np.int32)),
                         pa.array(segment.doc_ids, pa.int64()),
                         pa.array(np.diff(segment.word_starts) - gap),
                         pa.array([sorted(x) for x in hits], pa.list_(pa.int32())),
                         pa.array([sorted(x) for x in exact], pa.list_(pa.string())),
                         pa.array([sorted(x) for x in near], pa.list_(pa.string())),
                     ],
-                    names=["doc_id", "n_words", "hits", "items", "near_items"],
+                    names=["segment", "row", "doc_id", "n_words", "hits", "items", "near_items"],
                 )
 
-    return index.mapInArrow(searched, schema)
+    # The benchmark is a stated set of queries: each of its blocks is put to each segment.
+    return index.crossJoin(items).mapInArrow(searched, schema)
 
 
 def contaminated_words(
@@ -203,20 +221,14 @@ def contaminated_words(
     """For every document its covered words, the items they come from and near matches.
 
     Null and wordless texts have no words and no hits; without items nothing is
-    hit.  Rows that repeat a ``doc_id`` keep their own results when the items
-    fit into one block.
+    hit.  Rows that repeat a ``doc_id`` keep their own results.
     """
-    spark = documents.sparkSession
-    target = f"{shared_dir(spark)}/phrase-index-{uuid.uuid4().hex}"
-    index = store_and_reload(spark, build_index(documents), target)
-    found = [search(index, block, NEAR_SLACK) for block in _item_blocks(items, item_key, item_text)]
-    if len(found) < 2:
-        return found[0] if found else search(index, [])
-    union = found[0]
-    for more in found[1:]:
-        union = union.unionByName(more)
-    merged = lambda c: F.array_distinct(F.flatten(F.collect_list(c))).alias(c)
-    return union.groupBy("doc_id").agg(F.first("n_words").alias("n_words"), merged("hits"), merged("items"), merged("near_items"))
+    index = stored(build_index(documents).withColumn("segment", F.monotonically_increasing_id()), "phrase-index")
+    found = search(index, stored(packed_items(items, item_key, item_text), "phrase-items"), NEAR_SLACK)
+    merged = lambda c: F.array_sort(F.array_distinct(F.flatten(F.collect_list(c)))).alias(c)
+    return found.groupBy("segment", "row").agg(
+        F.first("doc_id").alias("doc_id"), F.first("n_words").alias("n_words"), merged("hits"), merged("items"), merged("near_items")
+    ).drop("segment", "row")
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:

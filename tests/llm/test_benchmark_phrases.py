@@ -63,6 +63,14 @@ def test_blocks_and_near_matches(spark, monkeypatch):
         assert sorted(row.hits) == whole[row.doc_id].hits
 
 
+def test_rows_with_one_id_keep_their_own_results(spark, monkeypatch):
+    monkeypatch.setattr(benchmark_phrases, "ITEMS_PER_BLOCK", 1)
+    docs = spark.createDataFrame([(1, "red fox"), (1, "blue fox"), (None, "red"), (None, "grey")], "doc_id long, text string")
+    items = spark.createDataFrame([(5, "red"), (6, "fox")], "item_id long, text string")
+    got = benchmark_phrases.contaminated_words(docs.coalesce(1), items).collect()
+    assert sorted((r.doc_id or 0, r.hits, r["items"]) for r in got) == [(0, [], []), (0, [0], ["5"]), (1, [0, 1], ["5", "6"]), (1, [1], ["6"])]
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     items = spark.createDataFrame([], "item_id long, text string")
