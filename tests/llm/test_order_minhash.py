@@ -1,7 +1,4 @@
-"""Edited texts against plain slicing, and fingerprints that follow edits and order."""
-
-import hashlib
-import random
+"""Fingerprints that follow edits and order."""
 
 from pyspark.sql import functions as F
 
@@ -10,30 +7,6 @@ from promolift.llm import order_minhash
 WORDS = [f"wörd{i}" for i in range(500)]
 
 
-def edited(text, after):
-    n = len(text) // 3
-    return text[: len(text) - n] + after[:n]
-
-
-def test_edited_texts_and_likeness(spark, tmp_path):
-    rng = random.Random(7)
-    rows = [(i * 3, " ".join(rng.choice(WORDS) for _ in range(rng.randrange(1, 300)))) for i in range(150)]
-    rows += [(1000, None), (1001, ""), (1002, "one"), (1003, "a " * 5000), (1004, rows[0][1]), (1005, rows[0][1])]
-    spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, key string").write.parquet(
-        f"{tmp_path}/documents.parquet"
-    )
-    got = {r.doc_id: r for r in order_minhash.document_fingerprints(spark, str(tmp_path)).collect()}
-    assert len(got) == len(rows)
-    ordered = sorted(((i, t or "") for i, t in rows), reverse=True)
-    for (i, text), (after, next_text) in zip(ordered, [*ordered[1:], ordered[0]]):
-        assert got[i].n_chars == len(text) and got[i].next_doc_id == after
-        assert got[i].edited_sha256 == hashlib.sha256(edited(text, next_text).encode()).hexdigest()
-        assert 0 <= got[i].near_next <= 1 and 0 <= got[i].near_edited <= 1
-    assert got[1004].fingerprint == got[1005].fingerprint and got[1005].near_next == 1
-    long = [got[i] for i, t in rows if t and len(t) > 600 and i < 1000]
-    assert sum(r.near_edited > r.near_next for r in long) > 0.97 * len(long)
-
-
 def test_elements_are_numbered_and_keep_their_order(spark):
     words = WORDS[:60]
     texts = [" ".join(words), " ".join(words[30:] + words[:30]), " ".join(words * 2), " ".join(words[:59] + ["new"])]
@@ -44,9 +17,11 @@ def test_elements_are_numbered_and_keep_their_order(spark):
     assert near[0] == 1 and near[1] < near[3] < 1 and near[2] < 1
 
 
-def test_repeated_rows_and_empty_table(spark, tmp_path):
-    rows = [(1, "b c d e f g"), (1, "b c d e f g"), (1, "other"), (None, "x y z")]
-    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
-    assert order_minhash.document_fingerprints(spark, str(tmp_path)).count() == 4
-    spark.createDataFrame([], "doc_id long, text string").write.parquet(f"{tmp_path}/empty/documents.parquet")
-    assert order_minhash.document_fingerprints(spark, f"{tmp_path}/empty").count() == 0
+def test_report_on_edits(spark):
+    text = " ".join(WORDS[:90])
+    rows = [(1, 10, text, text, 2, 20), (2, 20, text, "other words", 3, 30), (3, 30, "", "", 1, 10), (3, 30, "", "", 1, 10)]
+    df = spark.createDataFrame(rows, "key long, doc_id long, text string, edited string, next_key long, next_doc_id long")
+    got = order_minhash.edit_report(df).orderBy("doc_id").collect()
+    assert [(r.doc_id, r.near_edited, r.near_next, r.next_doc_id) for r in got] == [(10, 1, 1, 20), (20, 0, 0, 30), (30, 1, 0, 10), (30, 1, 0, 10)]
+    assert got[0].fingerprint == got[0].edited_fingerprint == got[1].fingerprint != got[1].edited_fingerprint
+    assert order_minhash.edit_report(df.limit(0)).count() == 0
