@@ -1,6 +1,6 @@
 """Benchmark passages in training text, found through a positional inverted index.
 
-The index is a table of segments.  A segment covers some megabytes of
+The index is a table of segments.  A segment covers about a megabyte of
 documents and holds, for each distinct word, the ascending positions of that
 word.  A passage is searched in every segment from its rarest word there: the
 positions of that word, less its offset in the passage, are the candidate
@@ -29,7 +29,7 @@ from promolift.llm.toxicity import NOT_WORD
 PASSAGE_WORDS = 10
 NEAR_SLACK = 2
 ITEMS_PER_BLOCK = 2_000
-SEGMENT_BYTES = 4 << 20
+SEGMENT_BYTES = 1 << 20
 
 ITEM_BLOCK = "item_ids array<string>, words binary, item_starts binary"
 SEGMENT = "doc_ids array<long>, word_starts binary, terms binary, term_starts binary, positions binary"
