@@ -7,6 +7,11 @@ order and hashes the two together.  Texts that share many pairs in the same
 order agree in many bins, while moving passages around changes the tuples that
 a plain MinHash would keep.
 
+Word pairs say little about texts with few words, or in scripts without spaces,
+where one changed letter changes a large part of the pairs.  Such texts get a
+second set of bins over runs of characters.  Two texts are as alike as the
+set that shows more likeness, of those that both have.
+
 Everything is an expression on built-in functions; no Python runs on the rows.
 """
 
@@ -21,6 +26,13 @@ BIN_BITS = 5
 BINS = 1 << BIN_BITS
 TUPLE = 2
 
+WORDS_IN_RUN = 2
+CHARACTERS_IN_RUN = 5
+
+# Characters count too in texts up to this length, and where words are longer than this on average.
+SHORT_TEXT = 400
+LONG_WORDS = 20
+
 # Low bits of an element that hold its place in the text; longer texts count places anew.
 PLACES = (1 << 24) - 1
 
@@ -32,23 +44,39 @@ def with_fingerprint(df: DataFrame, text: str, fingerprint: str) -> DataFrame:
 
     Equal texts have equal fingerprints.  Null counts as the empty text; texts
     without words share one fingerprint.
+    """
+    trimmed, words, characters = (f"{fingerprint}: {step}" for step in ("trimmed", "words", "characters"))
+    kept = [F.col(f"`{c}`") for c in df.columns]
+    at_work = df.withColumn(trimmed, F.btrim(F.coalesce(F.col(text), F.lit("")), F.lit(" \t\n\x0b\f\r")))
+    at_work = at_work.withColumn(words, F.split(f"`{trimmed}`", r"[ \t-\r]+"))
+    length = F.length(f"`{trimmed}`")
+    few_words = (length <= SHORT_TEXT) | (length > F.size(f"`{words}`") * LONG_WORDS)
+    at_work = at_work.withColumn(characters, F.when(few_words, F.split(f"`{trimmed}`", "")))
+    at_work = _with_bins(at_work, words, WORDS_IN_RUN, 0)
+    at_work = _with_bins(at_work, characters, CHARACTERS_IN_RUN, BINS)
+    both = F.concat(F.col(f"`{words}: bins`"), F.coalesce(F.col(f"`{characters}: bins`"), F.array().cast("array<int>")))
+    return at_work.select(*kept, both.alias(fingerprint))
+
+
+def _with_bins(df: DataFrame, units: str, run: int, first_bin: int) -> DataFrame:
+    """``df`` with ``<units>: bins``: the tuples of runs of ``run`` units, null where ``units`` is.
 
     Elements are single numbers, a hash above a place in the text, since Spark sorts
     arrays of numbers many times faster than arrays of structs.
     """
-    words, pairs, elements, ordered = (f"{fingerprint}: {step}" for step in ("words", "pairs", "elements", "ordered"))
+    runs, elements, ordered, bins = (f"{units}: {step}" for step in ("runs", "elements", "ordered", "bins"))
     column = lambda name: F.col(f"`{name}`")
     above = lambda x: x.bitwiseAND(F.lit(~PLACES))
     place = lambda x: x.bitwiseAND(F.lit(PLACES))
     bin_of = lambda x: F.shiftrightunsigned(x, 64 - BIN_BITS)
 
-    def word_pair(i: Column) -> Column:
-        pair = F.xxhash64(F.get(column(words), i), F.get(column(words), i + 1))
-        return above(pair).bitwiseOR(i.cast("long").bitwiseAND(F.lit(PLACES)))
+    def run_at(i: Column) -> Column:
+        hashed = F.xxhash64(*[F.get(column(units), i + j) for j in range(run)])
+        return above(hashed).bitwiseOR(i.cast("long").bitwiseAND(F.lit(PLACES)))
 
     def numbered(x: Column, i: Column) -> Column:
-        earlier = lambda at: above(F.get(column(pairs), at)) == above(x)
-        # Equal pairs are neighbours in text order: jump back to the first of them.
+        earlier = lambda at: above(F.get(column(runs), at)) == above(x)
+        # Equal runs are neighbours in text order: jump back to the first of them.
         first = F.aggregate(
             F.array(*map(F.lit, _JUMPS)), i, lambda at, jump: F.when((at >= jump) & earlier(at - jump), at - jump).otherwise(at)
         )
@@ -58,31 +86,39 @@ def with_fingerprint(df: DataFrame, text: str, fingerprint: str) -> DataFrame:
     def tuple_hash(x: Column, i: Column) -> Column:
         after = F.get(column(ordered), i + 1)
         both = F.xxhash64(x["element"], F.when(after["bin"] == x["bin"], after["element"]))
-        return F.shiftleft(both, BIN_BITS).bitwiseOR(x["bin"]).bitwiseAND(F.lit(0x7FFFFFFF)).cast("int")
+        marked = F.shiftleft(both, BIN_BITS + 1).bitwiseOR(x["bin"]).bitwiseOR(F.lit(first_bin))
+        return marked.bitwiseAND(F.lit(0x7FFFFFFF)).cast("int")
 
-    kept = [F.col(f"`{c}`") for c in df.columns]
-    trimmed = F.btrim(F.coalesce(F.col(text), F.lit("")), F.lit(" \t\n\x0b\f\r"))
-    at_work = df.withColumn(words, F.split(trimmed, r"[ \t-\r]+"))
-    last = F.greatest(F.size(column(words)) - 2, F.lit(0))
-    at_work = at_work.withColumn(pairs, F.sort_array(F.transform(F.sequence(F.lit(0), last), word_pair)))
-    at_work = at_work.withColumn(elements, F.sort_array(F.transform(column(pairs), numbered)))
+    last = F.greatest(F.size(column(units)) - run, F.lit(0))
+    all_runs = F.sort_array(F.transform(F.sequence(F.lit(0), last), run_at))
+    df = df.withColumn(runs, F.when(column(units).isNotNull(), all_runs))
+    df = df.withColumn(elements, F.sort_array(F.transform(column(runs), numbered)))
     smallest = F.filter(
         column(elements), lambda x, i: (i < TUPLE) | (bin_of(F.get(column(elements), i - TUPLE)) != bin_of(x))
     )
     in_order = F.transform(smallest, lambda x: F.struct(bin_of(x).alias("bin"), place(x).alias("at"), above(x).alias("element")))
-    at_work = at_work.withColumn(ordered, F.sort_array(in_order))
+    df = df.withColumn(ordered, F.sort_array(in_order))
     # The first element of a bin stands for the bin's tuple.
     tuples = F.transform(
         column(ordered),
         lambda x, i: F.when((i < 1) | (F.get(column(ordered), i - 1)["bin"] != x["bin"]), tuple_hash(x, i)),
     )
-    return at_work.select(*kept, F.filter(tuples, lambda x: x.isNotNull()).alias(fingerprint))
+    return df.withColumn(bins, F.filter(tuples, lambda x: x.isNotNull()))
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """Share of bins, of those used by either fingerprint, in which both agree."""
-    bins = lambda fingerprint: F.transform(fingerprint, lambda x: x.bitwiseAND(F.lit(BINS - 1)))
-    return F.size(F.array_intersect(a, b)) / F.size(F.array_union(bins(a), bins(b)))
+    """Share of bins, of those used by either fingerprint, in which both agree.
+
+    Bins of characters are compared only if both texts have them.
+    """
+    bins = lambda fingerprint: F.transform(fingerprint, lambda x: x.bitwiseAND(F.lit(2 * BINS - 1)))
+
+    def agreeing(of_characters: bool) -> Column:
+        own = lambda x: (x.bitwiseAND(F.lit(BINS)) != 0) == F.lit(of_characters)
+        x, y = F.filter(a, own), F.filter(b, own)
+        return F.when((F.size(x) > 0) & (F.size(y) > 0), F.size(F.array_intersect(x, y)) / F.size(F.array_union(bins(x), bins(y))))
+
+    return F.greatest(agreeing(False), agreeing(True))
 
 
 def fingerprint_text(fingerprint: Column) -> Column:

@@ -17,6 +17,31 @@ def test_elements_are_numbered_and_keep_their_order(spark):
     assert near[0] == 1 and near[1] < near[3] < 1 and near[2] < 1
 
 
+def likeness_of(spark, pairs):
+    df = spark.createDataFrame([(i, *p) for i, p in enumerate(pairs)], "i int, a string, b string")
+    df = order_minhash.with_fingerprint(order_minhash.with_fingerprint(df, "a", "x"), "b", "y")
+    return [r.near for r in df.select("i", order_minhash.likeness(F.col("x"), F.col("y")).alias("near")).orderBy("i").collect()]
+
+
+def test_few_words_and_scripts_without_spaces(spark):
+    """All texts are made up."""
+    signs = "".join(chr(0x4E00 + i * 37 % 5000) for i in range(900))
+    long_text = " ".join(WORDS[:70])
+    short = long_text[: order_minhash.SHORT_TEXT]
+    near = likeness_of(spark, [
+        ("internationalization", "internationalisation"),
+        ("one two", "six ten"),
+        (signs, signs[:450] + "x" + signs[451:]),
+        (signs, signs[::-1]),
+        (short, short + " more"),  # only one of them is short: words decide
+        (None, " \n"),
+        ("", "word"),
+    ])
+    assert 0.2 < near[0] < 1 and near[1] == 0
+    assert near[2] > 0.8 and near[3] == 0
+    assert near[4] > 0.7 and near[5] == 1 and near[6] == 0
+
+
 def test_report_on_edits(spark):
     text = " ".join(WORDS[:90])
     rows = [(1, 10, text, text, 2, 20), (2, 20, text, "other words", 3, 30), (3, 30, "", "", 1, 10), (3, 30, "", "", 1, 10)]
