@@ -49,11 +49,9 @@ def series_position(labelled: DataFrame) -> DataFrame:
     return labelled.withColumns(position_columns())
 
 
-def clean_struct() -> Column:
+def clean_struct(position: str = "id_row_num") -> Column:
     """(pos, units) on clean rows, NULL elsewhere."""
-    return F.when(
-        _clean(), F.struct(F.col("id_row_num").alias("pos"), F.col("reg_units").alias("units"))
-    )
+    return F.when(_clean(), F.struct(F.col(position).alias("pos"), F.col("reg_units").alias("units")))
 
 
 def neighbor_window_columns(k: int = 4) -> dict[str, Column]:
@@ -77,8 +75,8 @@ def neighbor_side_columns(k: int = 4) -> dict[str, Column]:
     return cols
 
 
-def neighbor_structs(positioned: DataFrame, k: int = 4) -> DataFrame:
-    df = positioned.withColumn("_clean_v", clean_struct())
+def neighbor_structs(positioned: DataFrame, k: int = 4, position: str = "id_row_num") -> DataFrame:
+    df = positioned.withColumn("_clean_v", clean_struct(position))
     return df.withColumns(neighbor_window_columns(k)).withColumns(neighbor_side_columns(k))
 
 
@@ -88,18 +86,18 @@ def component(distance: Column) -> Column:
     return F.when(distance.isNull() | (distance == 0), _zero_2()).otherwise(inv)
 
 
-def _distance_sql(side: str, i: int) -> str:
-    return f"(id_row_num - _{side}_{i}.pos)"
+def _distance_sql(side: str, i: int, position: str = "id_row_num") -> str:
+    return f"({position} - _{side}_{i}.pos)"
 
 
-def _component_sql(side: str, i: int) -> str:
+def _component_sql(side: str, i: int, position: str = "id_row_num") -> str:
     """Component in hundredths: round(100 / |d|), 0 when d is 0 or NULL."""
-    d = f"abs{_distance_sql(side, i)}"
+    d = f"abs{_distance_sql(side, i, position)}"
     return f"coalesce((200 + {d}) div nullif(2 * {d}, 0), 0L)"
 
 
-def scaled_component_columns(k: int = 4) -> dict[str, Column]:
-    return {f"_c_{s}_{i}": F.expr(_component_sql(s, i)) for s in ("up", "down") for i in range(1, k + 1)}
+def scaled_component_columns(k: int = 4, position: str = "id_row_num") -> dict[str, Column]:
+    return {f"_c_{s}_{i}": F.expr(_component_sql(s, i, position)) for s in ("up", "down") for i in range(1, k + 1)}
 
 
 def _weight_sql(component: str, total: str) -> str:
@@ -129,9 +127,12 @@ def _estimate_h() -> Column:
     return F.expr("coalesce((_pre_h + _post_h) div 2 + (_pre_h + _post_h) % 2, _pre_h, _post_h)")
 
 
-def with_baseline_values(df: DataFrame, k: int = 4) -> DataFrame:
-    """Add ``pre_wma``, ``post_wma``, ``estimated_reg_units`` (and ``_est_h``)."""
-    df = df.withColumns(scaled_component_columns(k)).withColumns(scaled_weight_columns(k))
+def with_baseline_values(df: DataFrame, k: int = 4, position: str = "id_row_num") -> DataFrame:
+    """Add ``pre_wma``, ``post_wma``, ``estimated_reg_units`` (and ``_est_h``).
+
+    ``position`` is the column that distances are measured in, as in the neighbours' structs.
+    """
+    df = df.withColumns(scaled_component_columns(k, position)).withColumns(scaled_weight_columns(k))
     df = df.withColumns(scaled_average_columns(k)).withColumn("_est_h", _estimate_h())
     df = df.withColumns(
         {

@@ -14,55 +14,16 @@ from pyspark.sql import functions as F
 
 from promolift.config import DEFAULT_CONFIG, PipelineConfig
 from promolift.functions.calendar import iso_week_ordinal
-from promolift.functions.columns import from_scaled, ignore_nulls_offset, series_window
-from promolift.operators.baseline import position_columns
+from promolift.operators.baseline import neighbor_structs, series_position, with_baseline_values
 
 
 def calendar_distance_baseline(labelled: DataFrame, config: PipelineConfig = DEFAULT_CONFIG) -> DataFrame:
     k = config.neighbors
-    w = series_window()
-    df = labelled.withColumns(position_columns()).withColumn("_ord", iso_week_ordinal("year", "week"))
-    clean = F.col("type_2") == "R"
-    df = df.withColumn(
-        "_clean_v", F.when(clean, F.struct(F.col("_ord").alias("ord"), F.col("reg_units").alias("units")))
-    )
-    lags = {f"_lag_{i}": ignore_nulls_offset("lag", "_clean_v", i).over(w) for i in range(1, k + 1)}
-    leads = {f"_lead_{i}": ignore_nulls_offset("lead", "_clean_v", i).over(w) for i in range(1, k + 1)}
-    df = df.withColumns({**lags, **leads})
-    has_c = F.col("grp").isNotNull()
-    sides = {}
-    for i in range(1, k + 1):
-        own = F.col("_clean_v") if i == 1 else F.col(f"_lag_{i - 1}")
-        sides[f"_up_{i}"] = F.when(has_c, F.when(clean, own).otherwise(F.col(f"_lag_{i}")))
-        sides[f"_down_{i}"] = F.when(has_c, F.col(f"_lead_{i}"))
-    df = df.withColumns(sides)
-    comps = {}
-    for s in ("up", "down"):
-        for i in range(1, k + 1):
-            d = f"abs(_ord - _{s}_{i}.ord)"
-            comps[f"_c_{s}_{i}"] = F.expr(f"CASE WHEN {d} IS NULL OR {d} = 0 THEN 0L ELSE (200 + {d}) div (2 * {d}) END")
-    df = df.withColumns(comps)
-    weights = {}
-    for s in ("up", "down"):
-        total = " + ".join(f"_c_{s}_{i}" for i in range(1, k + 1))
-        for i in range(1, k + 1):
-            weights[f"_w_{s}_{i}"] = F.expr(
-                f"CASE WHEN ({total}) > 0 THEN (200 * _c_{s}_{i} + ({total})) div (2 * ({total})) ELSE 0L END"
-            )
-    df = df.withColumns(weights)
-    df = df.withColumns({
-        f"_{name}_h": F.expr(" + ".join(f"_w_{s}_{i} * _{s}_{i}.units" for i in range(1, k + 1)))
-        for s, name in (("up", "pre"), ("down", "post"))
-    })
-    half = "(CASE WHEN _pre_h + _post_h < 0 THEN -1 ELSE 1 END) * ((abs(_pre_h + _post_h) + 1) div 2)"
-    df = df.withColumn(
-        "_est_h", F.expr(f"CASE WHEN _pre_h IS NULL THEN _post_h WHEN _post_h IS NULL THEN _pre_h ELSE {half} END")
-    )
+    positioned = series_position(labelled).withColumn("_ord", iso_week_ordinal("year", "week"))
+    df = with_baseline_values(neighbor_structs(positioned, k, "_ord"), k, "_ord")
     return df.select(
         "id", "category", "year", "week", "type_2", "reg_units", "id_row_num",
-        (F.col("_ord") - F.col("_up_1.ord")).alias("calendar_distance_up_1"),
-        (F.col("_ord") - F.col("_down_1.ord")).alias("calendar_distance_down_1"),
-        from_scaled("_pre_h", 2, 18).alias("pre_wma"),
-        from_scaled("_post_h", 2, 18).alias("post_wma"),
-        from_scaled("_est_h", 2, 18).alias("estimated_reg_units"),
+        (F.col("_ord") - F.col("_up_1.pos")).alias("calendar_distance_up_1"),
+        (F.col("_ord") - F.col("_down_1.pos")).alias("calendar_distance_down_1"),
+        "pre_wma", "post_wma", "estimated_reg_units",
     )
