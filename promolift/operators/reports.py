@@ -108,9 +108,11 @@ def promo_incremental_units(final: DataFrame) -> DataFrame:
     )
 
 
-def promo_run_efficiency(runs: DataFrame, final: DataFrame) -> DataFrame:
+def promo_run_efficiency(runs: DataFrame, final: DataFrame, *also: str) -> DataFrame:
     """Per run: promotion units against the summed final baseline of its weeks.
 
+    ``also`` names further columns of ``runs`` to keep.
+
     The final rows of a run's P weeks are grouped by the run's first position
     (``b0 + 1``, or 1 for a run opening the series) and joined to the run
     summary on (id, first_pos): an equi-join on the product key.
@@ -128,6 +130,7 @@ def promo_run_efficiency(runs: DataFrame, final: DataFrame) -> DataFrame:
         baseline.alias("baseline_total"),
         _units_less(total, baseline).alias("incremental_total"),
         F.when(baseline > 0, _ratio_of_units(total, baseline)).alias("efficiency"),
+        *also,
     )
 
 
@@ -353,8 +356,7 @@ def promo_run_net_effect(runs: DataFrame, final: DataFrame, weeks_after: int = 4
     )
     weeks, level = F.col("_last.weeks"), F.col("_last.level")
     borrowed = F.when(weeks == 0, F.lit(0)).otherwise(level * weeks.cast("decimal(3,0)") - F.col("_last.units"))
-    first = runs.select("id", "first_pos", "first_year", "first_week")
-    gains = join_null_safe(promo_run_efficiency(runs, final), first, ["id", "first_pos"], "left")
+    gains = promo_run_efficiency(runs, final, "first_year", "first_week")
     rows = join_null_safe(gains, costs, ["id", "first_pos"], "left").select(
         "id", "first_pos", "first_year", "first_week", "run_weeks",
         F.col("incremental_total").alias("gained_units"),
@@ -366,6 +368,37 @@ def promo_run_net_effect(runs: DataFrame, final: DataFrame, weeks_after: int = 4
     return rows.withColumn("net_units", net.cast(FINAL))
 
 
+def promo_run_significance(runs: DataFrame, final: DataFrame, least_weeks: int = 8, certain: float = 2.0) -> DataFrame:
+    """Per run: whether its gain stands out from the usual error of the product's baseline.
+
+    The usual error is the root mean square of what the baseline missed on the
+    product's clean weeks.  Errors of several weeks partly cancel out, so over a
+    run it grows with the square root of the weeks.  A run is a ``gain`` or ``loss``
+    from ``certain`` times that error on, else ``unclear``; without a baseline, or
+    with fewer than ``least_weeks`` clean weeks to judge by, it is ``unknown``.
+    """
+    missed = (F.col("reg_units") - F.col("estimated_reg_units")).cast("decimal(18,2)")
+    clean = final.where((F.col("type_2") == "R") & missed.isNotNull())
+    errors = clean.groupBy("id").agg(
+        F.count(F.lit(1)).alias("clean_weeks"),
+        F.sqrt(F.sum(missed * missed).cast("double") / F.count(F.lit(1))).alias("usual_error"),
+    )
+    gains = promo_run_efficiency(runs, final, "first_year", "first_week")
+    rows = join_null_safe(gains, errors, ["id"], "left").withColumn("clean_weeks", F.coalesce("clean_weeks", F.lit(0)))
+    gained = F.col("incremental_total").cast("double")
+    bound = F.lit(certain) * F.col("usual_error") * F.sqrt("run_weeks")
+    verdict = (
+        F.when(gained.isNull() | (F.col("clean_weeks") < least_weeks), "unknown")
+        .when((gained > 0) & (gained >= bound), "gain")
+        .when((gained < 0) & (-gained >= bound), "loss")
+        .otherwise("unclear")
+    )
+    return rows.select(
+        "id", "first_pos", "first_year", "first_week", "run_weeks",
+        F.col("incremental_total").alias("gained_units"), "clean_weeks", "usual_error", verdict.alias("verdict"),
+    )
+
+
 def revised_estimates(old: DataFrame, new: DataFrame, late_weeks: DataFrame) -> DataFrame:
     """Rows of ``old`` whose label or final estimate differs in ``new``.
 

@@ -270,6 +270,12 @@ def promo_run_net_effect(spark: SparkSession, sf_dir: str) -> DataFrame:
     return reports.promo_run_net_effect(run_summary_of(final), final)
 
 
+def promo_run_significance(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per promotion run: is its gain more than the baseline's usual error?"""
+    final = _final_once(spark, sf_dir, "reg_units", "estimated_reg_units")
+    return reports.promo_run_significance(run_summary_of(final), final)
+
+
 def placebo_promotion_backtest(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Final baseline errors on regular weeks that are treated as promotions."""
     return placebo.placebo_errors(baseline_from_labelled(placebo.placebo_trials(_labelled(spark, sf_dir))))

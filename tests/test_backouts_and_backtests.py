@@ -6,9 +6,11 @@ from decimal import ROUND_HALF_UP, Decimal
 
 from pyspark.sql import functions as F
 
+from promolift.operators.calendar_baseline import calendar_distance_baseline
 from promolift.operators.placebo import placebo_trials
 from promolift.plans import corrections, jobs, report_jobs, withdrawals
 from promolift.plans.promotion import BASELINE_COLUMNS, baseline_from_labelled, promotion_baseline
+from tests.series import labelled_series
 from tests.test_incremental import DAILY_LOADED_SCHEMA, rows_of, ts
 
 CENT = Decimal("0.01")
@@ -142,3 +144,39 @@ def test_net_effect_of_runs(spark, tmp_path):
     got = {(r.id, r.first_pos): tuple(r)[2:] for r in report_jobs.promo_run_net_effect(spark, str(tmp_path)).collect()}
     assert got == want
     assert sum(r[4] for r in want.values()) != 0
+
+
+def test_runs_that_stand_out_from_errors(spark, tmp_path):
+    rows = made_up_daily(5, 104, [*range(1, 9), None])
+    rows += [(90, "A", None, "P", 50, 0, 2018, w, ts(2018, 1, 1), "f") for w in (3, 4)]  # never sold without promotion
+    steady = lambda w: (91, "C", None, "P" if w == 20 else "R", 900 * (w == 20), 100 * (w != 20), 2018, w, ts(2018, 1, 1), "f")
+    rows += map(steady, range(1, 41))
+    spark.createDataFrame(rows, DAILY_LOADED_SCHEMA).write.parquet(f"{tmp_path}/daily_sales.parquet")
+    missed = defaultdict(list)
+    for r in jobs._final(spark, str(tmp_path)).collect():
+        if r.type_2 == "R" and r.reg_units is not None and r.estimated_reg_units is not None:
+            missed[r.id].append(float(r.reg_units - r.estimated_reg_units))
+    runs = report_jobs.promo_run_efficiency(spark, str(tmp_path)).collect()
+    got = {(r.id, r.first_pos): r for r in report_jobs.promo_run_significance(spark, str(tmp_path)).collect()}
+    assert len(got) == len(runs)
+    for run in runs:
+        row, errors = got[run.id, run.first_pos], missed[run.id]
+        usual = (sum(e * e for e in errors) / len(errors)) ** 0.5 if errors else None
+        assert (row.gained_units, row.clean_weeks) == (run.incremental_total, len(errors))
+        assert row.usual_error is None if usual is None else abs(row.usual_error - usual) < 1e-6
+        if run.incremental_total is None or len(errors) < 8:
+            assert row.verdict == "unknown"
+        else:
+            far = abs(float(run.incremental_total)) >= 2 * usual * run.run_weeks**0.5 and run.incremental_total != 0
+            assert row.verdict == ("unclear" if not far else "gain" if run.incremental_total > 0 else "loss")
+    assert got["0090", 1].verdict == "unknown" and got["0091", 20].verdict == "gain"
+    assert {"gain", "unclear", "unknown"} <= {r.verdict for r in got.values()}
+
+
+def test_calendar_weeks_count_gaps(spark):
+    series = labelled_series(spark, "R10 R20 R30 R40 P99 R50 R60 R70 R80")
+    later = F.when(F.col("week") > 4, F.col("week") + 3).otherwise(F.col("week"))  # three weeks without sales
+    row = calendar_distance_baseline(series.withColumn("week", later)).where("type_2 = 'P'").first()
+    assert (row.calendar_distance_up_1, row.calendar_distance_down_1) == (4, -1)
+    # Weights 33, 26, 22 and 18 percent for 4 to 7 weeks back, 48, 24, 16 and 12 for 1 to 4 weeks on.
+    assert (row.pre_wma, row.post_wma, row.estimated_reg_units) == (Decimal("27.20"), Decimal("59.20"), Decimal("43.20"))
