@@ -82,7 +82,7 @@ def _units_less(total: Column, baseline: Column) -> Column:
     return (total - baseline.cast("decimal(30,8)")).cast(FINAL)
 
 
-def _ratio_of_units(total: Column, baseline: Column) -> Column:
+def ratio_of_units(total: Column, baseline: Column) -> Column:
     """``total / baseline`` rounded once, half away from zero, to 3 places.
 
     Both are whole numbers of 10^-8 units, so the division is one of integers.
@@ -99,7 +99,7 @@ def promo_incremental_units(final: DataFrame) -> DataFrame:
     """Per P week: units sold beyond the final baseline and the lift ratio."""
     base = F.col("estimated_reg_units_2")
     promo = F.col("promo_units")
-    ratio = _ratio_of_units(promo, base)
+    ratio = ratio_of_units(promo, base)
     return final.where(F.col("type_2") == "P").select(
         *KEYS, "promo_units",
         base.alias("baseline"),
@@ -129,7 +129,7 @@ def promo_run_efficiency(runs: DataFrame, final: DataFrame, *also: str) -> DataF
         "id", "first_pos", "run_weeks", "window_size", "promo_units_total",
         baseline.alias("baseline_total"),
         _units_less(total, baseline).alias("incremental_total"),
-        F.when(baseline > 0, _ratio_of_units(total, baseline)).alias("efficiency"),
+        F.when(baseline > 0, ratio_of_units(total, baseline)).alias("efficiency"),
         *also,
     )
 

@@ -11,7 +11,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 
 from promolift.config import PipelineConfig
-from promolift.operators import approx, models, placebo, quality, reports
+from promolift.operators import approx, models, placebo, planning, quality, reports
 from promolift.operators.baseline import estimate_baseline
 from promolift.operators.calendar_baseline import calendar_distance_baseline as calendar_baseline_of
 from promolift.operators.cannibalization import cannibalization_label, category_week_promo_share
@@ -279,3 +279,28 @@ def promo_run_significance(spark: SparkSession, sf_dir: str) -> DataFrame:
 def placebo_promotion_backtest(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Final baseline errors on regular weeks that are treated as promotions."""
     return placebo.placebo_errors(baseline_from_labelled(placebo.placebo_trials(_labelled(spark, sf_dir))))
+
+
+def _clean_once(spark, sf_dir):
+    rows = planning.clean_weeks(_labelled(spark, sf_dir))
+    return store_and_reload(spark, rows, f"{job_dir(spark, 'clean_once', sf_dir)}/clean")
+
+
+def upcoming_regular_units(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Regular units to expect of each product in the eight weeks after the last one sold."""
+    clean = _clean_once(spark, sf_dir)
+    return planning.upcoming_regular_units(clean, [planning.last_week(clean)]).drop("origin")
+
+
+def upcoming_units_backtest(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Errors of the same forecast made at six earlier weeks, by category and weeks ahead."""
+    clean = _clean_once(spark, sf_dir)
+    last = planning.last_week(clean)
+    forecast = planning.upcoming_regular_units(clean, [last - i * planning.HORIZON for i in range(1, 7)])
+    return planning.upcoming_units_errors(clean, forecast)
+
+
+def promo_rest_effect(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Do promotions sell more after a longer rest?  Lift over the baseline by weeks since the previous run."""
+    final = _final_once(spark, sf_dir)
+    return planning.promo_rest_effect(run_summary_of(final), final)
