@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from promolift.operators.merge import add_counts, latest_version, upsert
 from promolift.operators.weekly import WEEK_KEYS, WEEKLY_COLUMNS, weekly_rollup
+from promolift.plans import incremental
 from promolift.plans.incremental import (
     incremental_run,
     live_parts,
@@ -140,6 +141,14 @@ def test_only_products_with_changed_weeks_or_labels_are_refreshed(spark, scratch
     assert rows_of(stored_final(spark, f"{workdir}/final")) == rows_of(want)
 
 
+def test_refresh_finds_changed_labels_without_reading_the_stored_table(spark, scratch, monkeypatch):
+    daily, workdir = spark.createDataFrame(random_daily(seed=5, n=400), DAILY_LOADED_SCHEMA), f"{scratch}/{uuid.uuid4().hex}"
+    with monkeypatch.context() as patch:
+        patch.setattr(incremental, "stored_final", None)
+        incremental_run(spark, daily, workdir, "2019-01-01 00:00:00", columns=BASELINE_COLUMNS)
+    assert rows_of(stored_final(spark, f"{workdir}/final")) == rows_of(promotion_baseline(daily).select(*BASELINE_COLUMNS))
+
+
 def test_batches_are_summed_without_changing_the_table(spark, scratch):
     target = f"{scratch}/{uuid.uuid4().hex}"
     rows = random_daily(n=60)
