@@ -1,6 +1,7 @@
 """Work per task and per batch stays bounded when tables grow."""
 
 from promolift.operators.baseline import estimate_baseline
+from promolift.operators.quality import repaired_daily_sales
 from promolift.plans.incremental import WEEKLY_SUM_COLUMNS, stored_sums
 from promolift.sinks.store import write_tagged
 from promolift.sources import tables
@@ -44,3 +45,13 @@ def test_arrived_lines_are_not_sent_to_every_worker(spark, scratch):
     plan = continued_lines(lines, lines.where("line_no = 2"))._jdf.queryExecution().sparkPlan().toString()
     assert "SortMergeJoin [file_name" in plan and "LeftAnti" in plan.split("SortMergeJoin", 1)[1].split("\n")[0]
     assert [r["line_no"] for r in continued_lines(lines, lines.where("line_no = 2")).collect()] == [1]
+
+
+def test_repair_reads_usual_dates_without_patterns(spark):
+    # Untidy rows made up for the test.
+    rows = [(1, " a\r\n", d, "p\t", 1, 0, None, None, None, "f") for d in ("\t2019-01-05 ", "2019-02-30", "05/01/2019", "2019/01/05")]
+    schema = "id int, category string, date string, type string, promo_units int, reg_units int, year int, week int, loaded_at timestamp, source_file string"
+    repaired, quarantine = repaired_daily_sales(spark.createDataFrame(rows, schema))
+    assert "regexp_replace" not in repaired._jdf.queryExecution().analyzed().toString()
+    assert [(r["category"], str(r["sale_date"]), r["type"], r["year"], r["week"]) for r in repaired.collect()] == [("A", "2019-01-05", "P", 2019, 1)] * 3
+    assert [(r["date"], r["reason"]) for r in quarantine.collect()] == [("2019-02-30", "missing_week")]
