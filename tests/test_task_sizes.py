@@ -55,3 +55,11 @@ def test_repair_reads_usual_dates_without_patterns(spark):
     assert "regexp_replace" not in repaired._jdf.queryExecution().analyzed().toString()
     assert [(r["category"], str(r["sale_date"]), r["type"], r["year"], r["week"]) for r in repaired.collect()] == [("A", "2019-01-05", "P", 2019, 1)] * 3
     assert [(r["date"], r["reason"]) for r in quarantine.collect()] == [("2019-02-30", "missing_week")]
+
+
+def test_a_task_reads_a_small_piece_of_a_table(spark, scratch):
+    key = "spark.sql.files.maxPartitionBytes"
+    spark.conf.unset(key)
+    spark.range(10).write.parquet(f"{scratch}/daily_sales.parquet")
+    tables.read_daily_sales(spark, scratch)
+    assert spark.conf.get(key) == "4m"
