@@ -33,14 +33,26 @@ def _season(df: DataFrame) -> DataFrame:
     return df.withColumns({"season_sin": F.sin(angle), "season_cos": F.cos(angle)})
 
 
-def _mean_of_others(level: str, by: str) -> Column:
-    """Mean of ``level`` over a group without the row's own value; NULL if there is no other."""
-    group = Window.partitionBy(by)
-    total, n = F.sum(level).over(group), F.count(level).over(group)
+def _mean_of_others(level: str, total: Column, n: Column) -> Column:
+    """Mean of a group's ``n`` levels without the row's own one; NULL if there is no other."""
     own = F.coalesce(F.col(level), F.lit(0.0))
     return F.try_divide(total - own, n - F.col(level).isNotNull().cast("int"))
 
 
+def with_usual_levels(df: DataFrame) -> DataFrame:
+    """Add ``product_level``, the mean ``_label`` of the product's other clean weeks.
+
+    A product without another clean week is taken to sell as its category does.  Categories are
+    added up and joined, since one of them may hold a large part of all rows.
+    """
+    product = Window.partitionBy("id")
+    totals = df.groupBy(F.col("category").alias("_category")).agg(F.sum("_label").alias("_total"), F.count("_label").alias("_n"))
+    joined = df.join(F.broadcast(totals), df["category"].eqNullSafe(totals["_category"]))
+    of_product = _mean_of_others("_label", F.sum("_label").over(product), F.count("_label").over(product))
+    of_category = _mean_of_others("_label", F.col("_total"), F.col("_n"))
+    return joined.withColumn("product_level", F.coalesce(of_product, of_category)).drop("_category", "_total", "_n")
+
+
 def _fitted(train: DataFrame, features: list[str], reg_param: float) -> PipelineModel:
     return Pipeline(stages=[
         VectorAssembler(inputCols=features, outputCol="_features"),
@@ -56,11 +68,8 @@ def regular_units_forecast(final: DataFrame, reg_param: float = 0.01) -> DataFra
         *KEYS, "type_2", "promo_units", "estimated_reg_units_2",
         F.when(clean & F.col("reg_units").isNotNull(), log_units).alias("_label"),
     )
-    df = df.withColumns({"product_level": _mean_of_others("_label", "id"), "_category_level": _mean_of_others("_label", "category")})
-    # A product without another clean week is taken to sell as its category does.
-    df = df.withColumn("product_level", F.coalesce("product_level", "_category_level"))
     # One materialization feeds both the fit and the scoring.
-    df = _season(df.where(F.col("product_level").isNotNull())).checkpoint()
+    df = _season(with_usual_levels(df).where(F.col("product_level").isNotNull())).checkpoint()
     train = df.where(F.col("_label").isNotNull())
     model = _fitted(train, ["product_level", "season_sin", "season_cos"], reg_param)
     scored = model.transform(df.where(F.col("type_2") == "P"))

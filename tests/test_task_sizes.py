@@ -1,6 +1,7 @@
 """Work per task and per batch stays bounded when tables grow."""
 
 from promolift.operators.baseline import estimate_baseline
+from promolift.operators.models import with_usual_levels
 from promolift.operators.quality import repaired_daily_sales
 from promolift.plans.incremental import WEEKLY_SUM_COLUMNS, stored_sums
 from promolift.sinks.store import write_tagged
@@ -47,6 +48,14 @@ def test_arrived_lines_are_not_sent_to_every_worker(spark, scratch):
     assert [r["line_no"] for r in continued_lines(lines, lines.where("line_no = 2")).collect()] == [1]
 
 
+def test_categories_are_not_gathered_for_their_usual_level(spark):
+    rows = [("1", "A", 1.0), ("1", "A", 3.0), ("2", "A", 5.0), ("3", None, 7.0), ("4", None, None), ("5", "B", 9.0)]
+    levels = with_usual_levels(spark.createDataFrame(rows, "id string, category string, _label double"))
+    assert "windowspecdefinition(category" not in levels._jdf.queryExecution().analyzed().toString()
+    got = {(r["id"], r["_label"]): r["product_level"] for r in levels.collect()}
+    assert got == {("1", 1.0): 3.0, ("1", 3.0): 1.0, ("2", 5.0): 2.0, ("3", 7.0): None, ("4", None): 7.0, ("5", 9.0): None}
+
+
 def test_repair_reads_usual_dates_without_patterns(spark):
     # Untidy rows made up for the test.
     rows = [(1, " a\r\n", d, "p\t", 1, 0, None, None, None, "f") for d in ("\t2019-01-05 ", "2019-02-30", "05/01/2019", "2019/01/05")]
