@@ -1,5 +1,8 @@
 """Work per task and per batch stays bounded when tables grow."""
 
+from decimal import Decimal
+
+from promolift.functions.columns import from_scaled
 from promolift.operators.baseline import estimate_baseline
 from promolift.operators.models import with_usual_levels
 from promolift.operators.quality import repaired_daily_sales
@@ -72,3 +75,14 @@ def test_a_task_reads_a_small_piece_of_a_table(spark, scratch):
     spark.range(10).write.parquet(f"{scratch}/daily_sales.parquet")
     tables.read_daily_sales(spark, scratch)
     assert spark.conf.get(key) == "4m"
+
+
+def test_scaled_numbers_become_decimals_without_division(spark):
+    scaled = spark.createDataFrame([(v,) for v in (12345, -5, 0, None, 10**15 + 1)], "v long")
+    got = scaled.select(from_scaled("v", 2, 18).alias("cents"), from_scaled("v", 5, 29).alias("small"))
+    assert " / " not in got._jdf.queryExecution().analyzed().toString()
+    assert [t for _, t in got.dtypes] == ["decimal(18,2)", "decimal(29,5)"]
+    assert [tuple(r) for r in got.collect()] == [
+        (Decimal("123.45"), Decimal("0.12345")), (Decimal("-0.05"), Decimal("-0.00005")), (Decimal("0.00"), Decimal("0.00000")),
+        (None, None), (Decimal("10000000000000.01"), Decimal("10000000000.00001")),
+    ]
