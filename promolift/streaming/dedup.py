@@ -30,7 +30,10 @@ def start_dedup_daily(stream: DataFrame, target: str, checkpoint: str, available
         if committed_versions(spark, target):
             first, last = batch.agg(F.min("loaded_at"), F.max("loaded_at")).first()
             loaded = F.col("loaded_at")
-            new = new.subtract(read_deduped(spark, target).where(loaded.isNull() | loaded.between(first, last)))
+            stored = read_deduped(spark, target).where(loaded.isNull() | loaded.between(first, last))
+            # Deliveries in order share no instant with the stored rows, which spares them a join on all columns.
+            if not stored.isEmpty():
+                new = new.subtract(stored)
         write_tagged(new.sortWithinPartitions("loaded_at"), target, tag)
 
     return start_batches(stream.select(*DAILY_SALES_COLUMNS), apply, checkpoint, available_now)
